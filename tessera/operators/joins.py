@@ -1,0 +1,28 @@
+"""Join helpers that broadcast only inputs of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a lookup table is replicated to every task.  Month
+# tables hold a few hundred rows per series; header tables one row per file.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Runs a bounded job: at most ``max_rows + 1`` rows are counted, never
+    collected.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its size is within ``max_rows``.
+
+    Beyond the bound the frame is returned unmarked, so the join falls back to
+    a shuffle join (or to adaptive execution's own runtime choice).
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df

@@ -28,6 +28,7 @@ from tessera.operators import changes as ch
 from tessera.operators import correlation as corr
 from tessera.operators.joins import is_small
 from tessera.operators.prices import monthly_mean_by_start
+from tessera.plans import sql_fragments as sq
 from tessera.sources import price_files as pf
 from tessera.sources import sinks
 from tessera.sources import tables
@@ -268,3 +269,157 @@ def join_benchmark_endpoints(spark: SparkSession, data_dir: str, code: str = DEF
 def lag_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean closes with the previous observed month and its mean."""
     return ch.lag_previous(monthly_mean_by_start(tables.daily_prices(spark, data_dir)))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+JOIN_FIRST_CORRELATION_SQL = f"""WITH {sq.JOIN_FIRST_CTES}
+SELECT * FROM join_first"""
+
+LAG_FIRST_CORRELATION_SQL = f"""WITH {sq.MONTHLY_CTE},
+{sq.bench_months()},
+{sq.lag_first_ctes()}
+SELECT * FROM lag_first"""
+
+CORRELATION_PER_BENCHMARK_SERIES_SQL = f"""WITH {sq.MONTHLY_CTE},
+{sq.bench_months(None)},
+joined AS (SELECT b.series_code, m.ticker, m.month, m.m, b.value AS b FROM monthly m JOIN bench b USING (month)),
+changes AS (
+  SELECT series_code, ticker, month,
+         (m - lag(m) OVER w) / NULLIF(lag(m) OVER w, 0) AS x,
+         (b - lag(b) OVER w) / NULLIF(lag(b) OVER w, 0) AS y
+  FROM joined WINDOW w AS (PARTITION BY series_code, ticker ORDER BY month)),
+pairs AS (SELECT * FROM changes WHERE x IS NOT NULL AND y IS NOT NULL)
+{sq.pearson_select('series_code, ticker', 'pairs', 12)}"""
+
+PAIRED_CHANGES_SQL = f"""WITH {sq.JOIN_FIRST_PAIRS_CTES}
+SELECT ticker, {sq.month_text('month')} AS month, x AS stock_pct_change, y AS housing_pct_change FROM changes"""
+
+COMPLETE_PAIRS_SQL = f"""WITH {sq.JOIN_FIRST_PAIRS_CTES}
+SELECT ticker, {sq.month_text('month')} AS month, x AS stock_pct_change, y AS housing_pct_change FROM pairs"""
+
+PAIR_SUMS_SQL = f"""WITH {sq.JOIN_FIRST_PAIRS_CTES}
+SELECT ticker, count(*) AS n, sum(x) AS sum_x, sum(y) AS sum_y, sum(x * y) AS sum_xy,
+       sum(x * x) AS sum_xx, sum(y * y) AS sum_yy
+FROM pairs GROUP BY ticker"""
+
+PEARSON_NO_MINIMUM_SQL = f"""WITH {sq.JOIN_FIRST_PAIRS_CTES}
+{sq.pearson_select('ticker', 'pairs')}"""
+
+PEARSON_MIN_SUPPORT_SQL = f"""WITH {sq.JOIN_FIRST_PAIRS_CTES},
+p AS ({sq.pearson_select('ticker', 'pairs')})
+SELECT * FROM p WHERE months_correlated >= 12"""
+
+PEARSON_DEFINED_SQL = f"""WITH {sq.JOIN_FIRST_PAIRS_CTES},
+p AS ({sq.pearson_select('ticker', 'pairs')})
+SELECT * FROM p WHERE pearson_correlation IS NOT NULL"""
+
+BENCHMARK_JOINED_MONTHS_SQL = f"""WITH {sq.MONTHLY_CTE},
+{sq.bench_months()}
+SELECT m.ticker, {sq.month_text('m.month')} AS month, m.m AS monthly_avg_close, b.value AS housing_index
+FROM monthly m JOIN bench b USING (month)"""
+
+BENCHMARK_ENDPOINTS_SQL = f"""WITH {sq.MONTHLY_CTE},
+{sq.bench_months()},
+lagged AS (
+  SELECT ticker, month, m, lag(month) OVER w AS pm, lag(m) OVER w AS mp
+  FROM monthly WINDOW w AS (PARTITION BY ticker ORDER BY month))
+SELECT l.ticker, {sq.month_text('l.pm')} AS prev_month, {sq.month_text('l.month')} AS month,
+       l.mp AS prev_avg_close, l.m AS monthly_avg_close, bp.value AS prev_value, b.value AS value
+FROM lagged l JOIN bench b ON b.month = l.month JOIN bench bp ON bp.month = l.pm"""
+
+PREVIOUS_OBSERVED_MONTH_SQL = f"""WITH {sq.MONTHLY_CTE}
+SELECT ticker, {sq.month_text('month')} AS month, m AS monthly_avg_close,
+       {sq.month_text('lag(month) OVER w')} AS prev_month, lag(m) OVER w AS prev_avg_close
+FROM monthly WINDOW w AS (PARTITION BY ticker ORDER BY month)"""
+
+RECONCILED_CORRELATIONS_SQL = f"""WITH {sq.JOIN_FIRST_CTES},
+{sq.lag_first_ctes()},
+a AS (SELECT ticker, pearson_correlation AS r,
+             CASE WHEN pearson_correlation IS NOT NULL
+                  THEN rank() OVER (ORDER BY pearson_correlation DESC NULLS LAST) END AS rk FROM join_first),
+b AS (SELECT ticker, pearson_correlation AS r,
+             CASE WHEN pearson_correlation IS NOT NULL
+                  THEN rank() OVER (ORDER BY pearson_correlation DESC NULLS LAST) END AS rk FROM lag_first)
+SELECT coalesce(a.ticker, b.ticker) AS ticker, a.r AS r_a, b.r AS r_b,
+       CAST(a.rk AS INTEGER) AS rank_a, CAST(b.rk AS INTEGER) AS rank_b,
+       CASE WHEN b.ticker IS NULL THEN 'only_a' WHEN a.ticker IS NULL THEN 'only_b'
+            WHEN a.r IS NULL AND b.r IS NULL THEN 'match'
+            WHEN abs(a.r - b.r) <= 1e-6 THEN 'match' ELSE 'differ' END AS status
+FROM a FULL OUTER JOIN b ON a.ticker = b.ticker"""
+
+TOP_CORRELATED_SQL = f"""WITH {sq.JOIN_FIRST_CTES}
+SELECT ticker, months_correlated, pearson_correlation,
+       CAST(row_number() OVER (ORDER BY pearson_correlation DESC, ticker) AS INTEGER) AS rank
+FROM join_first WHERE pearson_correlation IS NOT NULL AND months_correlated >= 60
+ORDER BY pearson_correlation DESC, ticker LIMIT 10"""
+
+CORRELATION_HEADLINES_SQL = f"""WITH {sq.JOIN_FIRST_CTES}
+SELECT count(*) AS n_series,
+       max(pearson_correlation) FILTER (WHERE months_correlated >= 60) AS best_r,
+       CAST(count(*) FILTER (WHERE abs(pearson_correlation) < 0.2) AS DOUBLE)
+         / NULLIF(count(pearson_correlation), 0) AS weak_share
+FROM join_first"""
+
+CORRELATION_ORDER_SQL = f"""WITH {sq.JOIN_FIRST_CTES}
+SELECT *, CAST(row_number() OVER (ORDER BY pearson_correlation DESC NULLS LAST, ticker) AS INTEGER) AS position
+FROM join_first"""
+
+_RAW_BENCH = f"""raw_bench AS (
+  SELECT {sq.leading_date(sq.strip(sq.fields(sq.strip('line')) + '[1]'))} AS d,
+         {sq.decimal(sq.strip(sq.fields(sq.strip('line')) + '[2]'))} AS v,
+         {sq.fields(sq.strip('line'))} AS fs
+  FROM price_lines WHERE {sq.file_name('file_path')} = 'RHPI_NSA.csv'),
+bench AS (
+  SELECT month, value FROM (
+    SELECT CAST(date_trunc('month', d) AS DATE) AS month, v AS value,
+           row_number() OVER (PARTITION BY date_trunc('month', d) ORDER BY d DESC, v DESC) AS rn
+    FROM raw_bench
+    WHERE len(fs) = 2 AND upper({sq.strip('fs[1]')}) NOT IN ('OBSERVATION_DATE', 'DATE', 'RECORD_DATE')
+      AND d IS NOT NULL AND v IS NOT NULL) WHERE rn = 1)"""
+
+RAW_FILE_CORRELATION_SQL = f"""WITH {sq.positional_rules_cte()},
+{_RAW_BENCH},
+monthly AS (
+  SELECT ticker, CAST(strptime(substr(first, 1, 7) || '-01', '%Y-%m-%d') AS DATE) AS month, avg(close) AS m
+  FROM judged WHERE reason IS NULL GROUP BY 1, 2),
+{sq.lag_first_ctes()}
+SELECT * FROM lag_first"""
+
+_FEED = f"""feed AS (
+  SELECT {sq.trimmed_fields(sq.strip('line'))} AS fs FROM feed_lines),
+routed AS (
+  SELECT CASE WHEN len(fs) >= 7 AND fs[1] NOT IN ('Ticker', 'Symbol') THEN 'price'
+              WHEN len(fs) = 2 AND upper(fs[1]) NOT IN ('DATE', 'OBSERVATION_DATE')
+                   AND NOT contains(upper(fs[1]), 'RECORD_DATE') THEN 'benchmark' END AS kind,
+         fs FROM feed),
+records AS (
+  SELECT kind, CASE WHEN kind = 'price' THEN fs[1] END AS series,
+         {sq.leading_date("CASE WHEN kind = 'price' THEN fs[2] ELSE fs[1] END")} AS day,
+         {sq.decimal("CASE WHEN kind = 'price' THEN fs[4] ELSE fs[2] END")} AS value
+  FROM routed WHERE kind IS NOT NULL),
+kept AS (SELECT * FROM records WHERE day IS NOT NULL AND value IS NOT NULL)"""
+
+MIXED_FEED_CORRELATION_SQL = f"""WITH {_FEED},
+bench AS (
+  SELECT month, value FROM (
+    SELECT CAST(date_trunc('month', day) AS DATE) AS month, value,
+           row_number() OVER (PARTITION BY date_trunc('month', day) ORDER BY day DESC, value DESC) AS rn
+    FROM kept WHERE kind = 'benchmark') WHERE rn = 1),
+monthly AS (
+  SELECT series AS ticker, CAST(date_trunc('month', day) AS DATE) AS month, avg(value) AS m
+  FROM kept WHERE kind = 'price' GROUP BY 1, 2),
+{sq.lag_first_ctes()}
+SELECT * FROM lag_first"""
+
+FEED_RECORDS_SQL = f"""WITH {_FEED}
+SELECT kind, series, day, {sq.month_text('day')} AS month, value FROM kept"""
+
+CORRELATION_TSV_LINES_SQL = f"""WITH {sq.MONTHLY_CTE},
+{sq.bench_months()},
+{sq.lag_first_ctes()}
+SELECT ticker || chr(9) || CAST(months_correlated AS VARCHAR) || chr(9)
+       || printf('%.6f', round(pearson_correlation, 6)) AS line
+FROM lag_first"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import file_name, series_first_dot, series_stem
+from tessera.plans import sql_fragments as sq
 from tessera.sources import price_files as pf
 from tessera.sources import sinks
 from tessera.sources import tables
@@ -208,3 +209,83 @@ def materialize_stage(spark: SparkSession, data_dir: str, location: str | None =
 def file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded file names of the landing folder."""
     return tables.price_lines(spark, data_dir).select(file_name("file_path").alias("name")).distinct()
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+_NAMED_PRICES = ", ".join(f"{sq.decimal(sq.named(c))} AS {c}" for c in ("adj_close", "close", "high", "low", "open"))
+
+PARSED_PRICE_FILES_SQL = f"""WITH {sq.by_header_cte()},
+parsed AS (
+  SELECT {sq.stem('file_path')} AS ticker, {sq.leading_date(sq.named('date'))} AS d, {_NAMED_PRICES},
+         {sq.whole(sq.named('volume'))} AS volume, file_path, file_modified, line_no
+  FROM aligned)
+SELECT ticker, CAST(d AS TIMESTAMP) AS trade_date, adj_close, close, high, low, open, volume
+FROM parsed WHERE d IS NOT NULL"""
+
+CONSOLIDATION_COUNTS_SQL = f"""WITH {sq.by_header_cte()}
+SELECT count(DISTINCT file_path) AS n_files, count(*) AS n_rows
+FROM aligned WHERE {sq.leading_date(sq.named('date'))} IS NOT NULL"""
+
+_POSITIONAL = ", ".join(
+    f"{sq.decimal('fs[' + str(i) + ']')} AS {c}" for i, c in enumerate(("adj_close", "close", "high", "low", "open"), 2)
+)
+
+POSITIONAL_SCAN_SQL = f"""WITH l AS (
+  SELECT file_path, {sq.trimmed_fields('line')} AS fs FROM {sq.asset_lines()}
+  WHERE line_no > 1 AND {sq.strip('line')} <> '')
+SELECT file_path, {sq.leading_date('fs[1]')} AS date, {_POSITIONAL}, {sq.whole('fs[7]')} AS volume FROM l"""
+
+_TEXT_COLS = ", ".join(f"nullif({sq.named(c)}, '') AS {c}" for _, c in sq.HEADER_NAMES)
+
+NAME_ALIGNED_UNION_SQL = f"""WITH {sq.by_header_cte()}
+SELECT file_path, {_TEXT_COLS} FROM aligned WHERE {sq.strip('line')} <> ''"""
+
+SERIES_IDS_SQL = f"""SELECT DISTINCT file_path, {sq.stem('file_path')} AS series_stem,
+       split_part({sq.file_name('file_path')}, '.', 1) AS series_first_dot, file_path AS series_path
+FROM price_lines"""
+
+CLEAN_PRICE_LINES_SQL = f"""WITH {sq.positional_rules_cte()}
+SELECT ticker, substr(first, 1, 7) AS month, close FROM judged WHERE reason IS NULL"""
+
+REJECTED_LINES_SQL = f"""WITH {sq.positional_rules_cte()}
+SELECT file_path, line_no, reason FROM judged WHERE reason IS NOT NULL"""
+
+CLOSE_FIELDS_SQL = f"""SELECT file_path, line_no, {sq.fields('line')}[3] AS raw,
+       {sq.decimal(sq.strip(sq.fields('line') + '[3]'))} AS close
+FROM {sq.asset_lines()} WHERE len({sq.fields('line')}) >= 3"""
+
+BENCHMARK_LINES_SQL = f"""WITH l AS (
+  SELECT {sq.trimmed_fields(sq.strip('line'))} AS fs FROM price_lines
+  WHERE {sq.file_name('file_path')} = 'RHPI_NSA.csv'),
+v AS (SELECT fs, {sq.leading_date('fs[1]')} AS d, {sq.decimal('fs[2]')} AS value FROM l)
+SELECT d AS observation_date, strftime(d, '%Y-%m') AS month, value FROM v
+WHERE len(fs) = 2 AND upper(fs[1]) NOT IN ('OBSERVATION_DATE', 'DATE', 'RECORD_DATE')
+  AND d IS NOT NULL AND value IS NOT NULL"""
+
+_LOAD_PRICES = ", ".join(
+    f"{sq.decimal('fs[' + str(i) + ']')} AS {c}" for i, c in enumerate(("adj_close", "close", "high", "low", "open"), 3)
+)
+
+BULK_LOADED_ROWS_SQL = f"""WITH l AS (
+  SELECT {sq.fields(sq.strip('line'))} AS raw, {sq.trimmed_fields(sq.strip('line'))} AS fs FROM feed_lines
+  WHERE starts_with({sq.file_name('file_path')}, 'combined_stocks') AND line_no > 1 AND {sq.strip('line')} <> '')
+SELECT nullif(raw[1], '') AS ticker, CAST({sq.leading_date('fs[2]')} AS TIMESTAMP) AS trade_date, {_LOAD_PRICES},
+       {sq.whole('fs[8]')} AS volume
+FROM l"""
+
+LATEST_REVISIONS_SQL = f"""WITH {sq.by_header_cte()},
+parsed AS (
+  SELECT {sq.stem('file_path')} AS ticker, {sq.leading_date(sq.named('date'))} AS d, {_NAMED_PRICES},
+         {sq.whole(sq.named('volume'))} AS volume, file_path, file_modified, line_no
+  FROM aligned),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, d ORDER BY file_modified DESC, line_no DESC, file_path DESC) rn
+  FROM parsed WHERE d IS NOT NULL)
+SELECT ticker, CAST(d AS TIMESTAMP) AS trade_date, adj_close, close, high, low, open, volume, file_path AS source_path
+FROM ranked WHERE rn = 1"""
+
+STORED_MONTHLY_STOCKS_SQL = f"""WITH {sq.MONTHLY_CTE}
+SELECT ticker, {sq.month_text('month')} AS month, m AS monthly_avg_close FROM monthly"""

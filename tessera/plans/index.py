@@ -27,6 +27,7 @@ from tessera.operators import changes as ch
 from tessera.operators import indices as ix
 from tessera.operators import prices as px
 from tessera.operators import quantiles as qt
+from tessera.plans import sql_fragments as sq
 from tessera.sources import price_files as pf
 from tessera.sources import sinks
 from tessera.sources import tables
@@ -267,3 +268,80 @@ def benchmark_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, all-null and multiple-row months of every benchmark series."""
     return bm.gap_check(tables.home_price_index(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# --------------------------------------------------------------------------
+
+TRIMMED_RETURNS_SQL = f"""WITH {sq.TRIMMED_CTES}
+SELECT {sq.month_text('month')} AS month, return_pct AS monthly_return_pct FROM trimmed ORDER BY month"""
+
+EQUAL_WEIGHT_INDEX_SQL = f"""WITH {sq.INDEX_CTES}
+SELECT {sq.month_text('month')} AS month, avg_return, stock_index FROM idx ORDER BY month"""
+
+INDEX_VS_BENCHMARK_SQL = f"""WITH {sq.COMPARISON_CTES}
+SELECT {sq.month_text('month')} AS month, stock_index, housing_index FROM comparison ORDER BY month"""
+
+COMPARISON_POINTS_SQL = f"""WITH {sq.COMPARISON_CTES}
+SELECT month AS date, 'stock_index' AS label, stock_index AS value FROM comparison
+UNION ALL
+SELECT month AS date, 'housing_index' AS label, housing_index AS value FROM comparison
+ORDER BY date, label"""
+
+INDEX_CHANGE_CORRELATION_SQL = f"""WITH {sq.INDEX_CTES},
+{sq.bench_months('RHPI_SA', 'sa')},
+aligned AS (SELECT i.month, i.stock_index AS s, sa.value AS h FROM idx i JOIN sa USING (month)),
+ch AS (SELECT s / lag(s) OVER w - 1 AS x, h / lag(h) OVER w - 1 AS y FROM aligned WINDOW w AS (ORDER BY month)),
+pairs AS (SELECT * FROM ch WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT count(*) AS n_pairs,
+       CASE WHEN var_pop(x) * var_pop(y) <> 0 THEN covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)) END
+         AS pearson_correlation
+FROM pairs"""
+
+MONTH_END_PRICE_SQL = f"""WITH {sq.RETURNS_CTES}
+SELECT series AS ticker, {sq.month_text('month')} AS month, price FROM month_end"""
+
+MONTHLY_RETURNS_SQL = f"""WITH {sq.RETURNS_CTES}
+SELECT series AS ticker, {sq.month_text('month')} AS month, return_pct FROM returns"""
+
+IQR_TRIMMED_RETURNS_SQL = f"""WITH {sq.TRIMMED_CTES}
+SELECT series AS ticker, {sq.month_text('month')} AS month, return_pct FROM trimmed"""
+
+EXACT_QUARTILES_SQL = f"""WITH {sq.RETURNS_CTES},
+{sq.exact_fences_ctes()}
+SELECT q1, q3, q3 - q1 AS iqr FROM quartiles"""
+
+MONTHLY_MEAN_RETURN_SQL = f"""WITH {sq.RETURNS_CTES}
+SELECT {sq.month_text('month')} AS month, avg(return_pct) AS avg_return, count(*) AS n_series
+FROM returns GROUP BY month"""
+
+GROWTH_FACTOR_SQL = f"""WITH {sq.INDEX_CTES}
+SELECT {sq.month_text('month')} AS month, avg_return, multiplier, cum_growth FROM growth"""
+
+BASE_VALUE_SQL = f"""WITH {sq.bench_months('RHPI_SA', 'sa')}
+SELECT 'RHPI_SA' AS series_code, '2000-01' AS base_month, value AS base_value
+FROM sa WHERE month = DATE '2000-01-01'"""
+
+REBASED_BENCHMARK_SQL = f"""WITH {sq.bench_months(None, 'b')}
+SELECT b.series_code, {sq.month_text('b.month')} AS month, b.value, b.value / base.value * 100 AS rebased_index
+FROM b JOIN (SELECT series_code, value FROM b WHERE month = DATE '2000-01-01') base USING (series_code)"""
+
+BENCHMARK_MONTHS_SQL = f"""WITH {sq.bench_months(None, 'b')}
+SELECT series_code, {sq.month_text('month')} AS month, value FROM b"""
+
+BENCHMARK_PROBLEMS_SQL = """WITH per_month AS (
+  SELECT series_code, CAST(date_trunc('month', observation_date) AS DATE) AS month,
+         count(*) AS n_rows, count(value) AS n_values
+  FROM home_price_index GROUP BY 1, 2),
+spans AS (SELECT series_code, min(month) AS lo, max(month) AS hi FROM per_month GROUP BY 1),
+calendar AS (
+  SELECT series_code, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM spans),
+full_months AS (
+  SELECT c.series_code, c.month, coalesce(p.n_rows, 0) AS n_rows, coalesce(p.n_values, 0) AS n_values
+  FROM calendar c LEFT JOIN per_month p USING (series_code, month))
+SELECT series_code, strftime(month, '%Y-%m') AS month, 'missing' AS kind, n_rows FROM full_months WHERE n_rows = 0
+UNION ALL
+SELECT series_code, strftime(month, '%Y-%m'), 'null_value', n_rows FROM full_months WHERE n_rows > 0 AND n_values = 0
+UNION ALL
+SELECT series_code, strftime(month, '%Y-%m'), 'multiple', n_rows FROM full_months WHERE n_rows >= 2"""

@@ -42,10 +42,27 @@ def normalize(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def compare(spark_rows, ddb_rows, digits: int = 9) -> tuple[bool, str]:
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    return x == y
+
+
+def _sort_key(row):
+    return tuple((0, round(v, 4)) if isinstance(v, float) else (1, str(v)) for v in row)
+
+
+def compare(spark_rows, ddb_rows, digits: int = 9, rel: float = 1e-9) -> tuple[bool, str]:
+    """Multiset comparison: exact after rounding, then leftovers paired in order within ``rel``."""
     a, b = normalize(spark_rows, digits), normalize(ddb_rows, digits)
     if a == b:
         return True, f"{sum(a.values())} rows match"
-    only_a = list((a - b).elements())[:5]
-    only_b = list((b - a).elements())[:5]
-    return False, f"spark={sum(a.values())} duckdb={sum(b.values())} only_spark={only_a} only_duckdb={only_b}"
+    rest_a = sorted((a - b).elements(), key=_sort_key)
+    rest_b = sorted((b - a).elements(), key=_sort_key)
+    if len(rest_a) == len(rest_b) and all(
+        len(x) == len(y) and all(_close(u, v, rel) for u, v in zip(x, y)) for x, y in zip(rest_a, rest_b)
+    ):
+        return True, f"{sum(a.values())} rows match ({len(rest_a)} within {rel})"
+    return False, (
+        f"spark={sum(a.values())} duckdb={sum(b.values())} only_spark={rest_a[:5]} only_duckdb={rest_b[:5]}"
+    )

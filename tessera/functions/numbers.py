@@ -44,8 +44,8 @@ def parse_decimal(text: Column | str) -> Column:
     infinity are missing values, never 0.
     """
     t = _col(text)
-    parsed = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return finite_or_null(parsed)
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(_INF)), value)
 
 
 def parse_whole(text: Column | str, allow_zero_fraction: bool = True) -> Column:

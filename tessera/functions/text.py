@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, a trailing carriage return included.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White-space characters stripped from both ends of lines and fields: space,
+# tab, line feed, carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 # A byte-order mark at the very start of a header line.
 _BOM = "^\ufeff"
 
@@ -22,10 +23,11 @@ def _col(c: Column | str) -> Column:
 def strip_ws(c: Column | str) -> Column:
     """Remove white space (tabs and ``\\r`` included) from both ends.
 
-    Spark's ``trim`` only removes spaces, which leaves the ``\\r`` of files
-    written with Windows line ends in the last field.
+    Spark's one-argument ``trim`` only removes spaces, which leaves the
+    ``\\r`` of files written with Windows line ends in the last field; the
+    character-set form strips every white-space character without a regex.
     """
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def strip_bom(c: Column | str) -> Column:
@@ -58,11 +60,12 @@ def file_name(path: Column | str) -> Column:
     """Last ``/``-separated segment of a path or URI, percent-decoded.
 
     ``+`` is escaped before decoding so that it stays ``+`` instead of turning
-    into a space; a malformed escape leaves the name undecoded.
+    into a space; a malformed escape leaves the name undecoded.  Only names
+    holding a ``%`` are decoded, so plain names cost one substring.
     """
-    raw = F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    raw = F.substring_index(_col(path), "/", -1)
     decoded = F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(decoded, raw)
+    return F.when(raw.contains("%"), F.coalesce(decoded, raw)).otherwise(raw)
 
 
 def series_stem(path: Column | str) -> Column:

@@ -33,7 +33,7 @@ from tessera.sources import price_files as pf
 from tessera.sources import sinks
 from tessera.sources import tables
 from tessera.sources.lines import lines_except_file, lines_of_file
-from tessera.sources.workspace import work_dir
+from tessera.sources.workspace import checkpoint_root, work_dir
 
 DEFAULT_CODE = bm.DEFAULT_CODE
 MIN_PAIRS = corr.MIN_PAIRS
@@ -78,6 +78,17 @@ def lines_monthly_mean(prices: DataFrame, series_col: str = "ticker", value_col:
     )
 
 
+def _stored(spark: SparkSession, result: DataFrame) -> DataFrame:
+    """Compute a per-ticker result once into the shared checkpoint folder.
+
+    The result is both written as text and returned; checkpointing it cuts
+    the lineage back to the raw lines, so neither use recomputes the job and a
+    lost executor does not either.
+    """
+    checkpoint_root(spark)
+    return result.checkpoint(eager=True)
+
+
 def _require_rows(df: DataFrame, what: str) -> DataFrame:
     if is_small(df, 0):
         raise FileNotFoundError(f"{what} is missing or has no usable line")
@@ -135,7 +146,7 @@ def raw_file_correlation(spark: SparkSession, data_dir: str, out_dir: str | None
     _require_rows(bench_obs, f"benchmark file {benchmark_file}")
     bench = bm.monthly_values(bench_obs, keys=()).select("month", "value")
     prices = pf.ingest_price_lines(lines_except_file(lines, benchmark_file))
-    result = lag_first(lines_monthly_mean(prices), bench, min_pairs)
+    result = _stored(spark, lag_first(lines_monthly_mean(prices), bench, min_pairs))
     sinks.write_tsv(result, out_dir or work_dir(spark, "raw_file_correlation"))
     return result
 
@@ -151,7 +162,7 @@ def mixed_feed_correlation(spark: SparkSession, data_dir: str, out_dir: str | No
     routed = pf.split_mixed_feed(tables.feed_lines(spark, data_dir), close_pos)
     bench = bm.monthly_values(pf.feed_benchmark(routed), date_col="day", keys=()).select("month", "value")
     monthly = lines_monthly_mean(pf.feed_prices(routed), series_col="series", value_col="value")
-    result = lag_first(monthly, bench, min_pairs)
+    result = _stored(spark, lag_first(monthly, bench, min_pairs))
     sinks.write_tsv(result, out_dir or work_dir(spark, "mixed_feed_correlation"))
     return result
 

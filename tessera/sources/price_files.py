@@ -65,27 +65,39 @@ REJECT_REASONS = ("blank", "header", "short", "no_close", "bad_close", "bad_date
 
 
 def _positional_rules(lines: DataFrame) -> DataFrame:
-    """Attach the trimmed line's fields and the first rule each line breaks."""
-    text = strip_ws("line")
-    fields = split_fields(text)
-    first = strip_ws(field(fields, 0))
-    close_text = strip_ws(field(fields, CLOSE_POS))
-    close = parse_decimal(close_text)
-    day = leading_date(first)
-    reason = (
-        F.when(text == "", F.lit("blank"))
-        .when(F.lower(first) == "date", F.lit("header"))
-        .when(F.size(fields) < 3, F.lit("short"))
-        .when(close_text == "", F.lit("no_close"))
-        .when(close.isNull(), F.lit("bad_close"))
-        .when(day.isNull(), F.lit("bad_date"))
+    """Attach the trimmed line's fields and the first rule each line breaks.
+
+    Each stage is its own projection over columns of the previous one, so a
+    field is trimmed, split and parsed once per line, not once per rule.
+    """
+    keep = lines.columns
+    stage1 = lines.select(*keep, strip_ws("line").alias("_text"))
+    stage2 = stage1.select(*keep, "_text", split_fields("_text").alias("_fields"))
+    stage3 = stage2.select(
+        *keep,
+        (F.col("_text") == "").alias("_blank"),
+        F.size("_fields").alias("_n"),
+        strip_ws(field(F.col("_fields"), 0)).alias("_first"),
+        strip_ws(field(F.col("_fields"), CLOSE_POS)).alias("_close_text"),
     )
-    return lines.select(
-        "*",
-        first.alias("_first"),
-        close.alias("_close"),
-        reason.alias("reason"),
+    stage4 = stage3.select(
+        *keep,
+        "_blank",
+        "_n",
+        "_first",
+        "_close_text",
+        parse_decimal("_close_text").alias("_close"),
+        leading_date("_first").alias("_day"),
     )
+    reason = (
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(F.lower("_first") == "date", F.lit("header"))
+        .when(F.col("_n") < 3, F.lit("short"))
+        .when(F.col("_close_text") == "", F.lit("no_close"))
+        .when(F.col("_close").isNull(), F.lit("bad_close"))
+        .when(F.col("_day").isNull(), F.lit("bad_date"))
+    )
+    return stage4.select(*keep, "_first", "_close", reason.alias("reason"))
 
 
 def ingest_price_lines(lines: DataFrame, keep_source: bool = False) -> DataFrame:
@@ -127,14 +139,11 @@ def parse_close_fields(lines: DataFrame) -> DataFrame:
     ``close`` is null for blank text, ``null``, ``n/a``, ``NaN``, ``inf`` and
     any other non-finite or non-numeric value; a blank is never read as 0.
     """
-    fields = split_fields("line")
-    raw = field(fields, CLOSE_POS)
-    return lines.where(F.size(fields) >= 3).select(
-        "file_path",
-        "line_no",
-        raw.alias("raw"),
-        parse_decimal(strip_ws(raw)).alias("close"),
+    split = lines.select("file_path", "line_no", split_fields("line").alias("_fields"))
+    raw = split.where(F.size("_fields") >= 3).select(
+        "file_path", "line_no", field(F.col("_fields"), CLOSE_POS).alias("raw")
     )
+    return raw.select("file_path", "line_no", "raw", parse_decimal(strip_ws("raw")).alias("close"))
 
 
 def scan_positional(lines: DataFrame) -> DataFrame:
@@ -145,12 +154,14 @@ def scan_positional(lines: DataFrame) -> DataFrame:
     ``date, adj_close, close, high, low, open, volume``; missing fields are
     null, extra fields ignored; values that do not parse are null.
     """
-    fields = trimmed_fields("line")
+    body = lines.where(F.col("line_no") > 1).select("file_path", strip_ws("line").alias("_text"))
+    split = body.where(F.col("_text") != "").select("file_path", trimmed_fields("_text").alias("_fields"))
+    fields = F.col("_fields")
     cols = [F.col("file_path"), leading_date(field(fields, 0)).alias("date")]
     for pos, name in enumerate(PRICE_FIELDS, start=1):
         cols.append(parse_decimal(field(fields, pos)).alias(name))
     cols.append(parse_whole(field(fields, 6)).alias("volume"))
-    return lines.where((F.col("line_no") > 1) & (strip_ws("line") != "")).select(*cols)
+    return split.select(*cols)
 
 
 # --------------------------------------------------------------------------
@@ -176,9 +187,13 @@ def _by_header(lines: DataFrame) -> DataFrame:
     """Later lines of each file joined to their header positions, fields trimmed."""
     headers = small_side(file_headers(lines))
     body = lines.where(F.col("line_no") > 1).select(
-        "file_path", "file_modified", "line_no", "line", trimmed_fields("line").alias("_fields")
+        "file_path", "file_modified", "line_no", strip_ws("line").alias("_text")
     )
-    return body.join(headers, "file_path", "inner")
+    fields = body.select(
+        "file_path", "file_modified", "line_no", (F.col("_text") == "").alias("_blank"),
+        trimmed_fields("_text").alias("_fields"),
+    )
+    return fields.join(headers, "file_path", "inner")
 
 
 def _named_field(col: str) -> Column:
@@ -193,7 +208,7 @@ def union_by_name(lines: DataFrame) -> DataFrame:
     row, duplicates included.  This replaces a union of one scan per file with
     a single scan and a join to the per-file header positions.
     """
-    aligned = _by_header(lines).where(strip_ws("line") != "")
+    aligned = _by_header(lines).where(~F.col("_blank"))
     return aligned.select(
         "file_path",
         *[blank_to_null(_named_field(col)).alias(col) for col in POSITIONAL_COLUMNS],
@@ -210,17 +225,17 @@ def parse_price_files(lines: DataFrame) -> DataFrame:
     ``line_no``) are kept for lineage, revision merging and counting.
     """
     aligned = _by_header(lines)
-    day = leading_date(_named_field("date"))
+    dated = aligned.select("*", leading_date(_named_field("date")).alias("_day")).where(F.col("_day").isNotNull())
     cols = [
         series_stem("file_path").alias("ticker"),
-        midnight(day).alias("trade_date"),
+        midnight("_day").alias("trade_date"),
         *[parse_decimal(_named_field(col)).alias(col) for col in PRICE_FIELDS],
         parse_whole(_named_field("volume")).alias("volume"),
         "file_path",
         "file_modified",
         "line_no",
     ]
-    return aligned.where(day.isNotNull()).select(*cols)
+    return dated.select(*cols)
 
 
 CONSOLIDATED_COLUMNS = ("ticker", "trade_date", *PRICE_FIELDS, "volume")
@@ -245,16 +260,18 @@ def load_consolidated_lines(lines: DataFrame) -> DataFrame:
     as rows of nulls, as a bulk load does.  Volume may carry a zero fraction
     (``123456.0``).
     """
-    text = strip_ws("line")
-    raw = split_fields(text)
-    fields = trimmed_fields(text)
+    body = lines.where(F.col("line_no") > 1).select(strip_ws("line").alias("_text"))
+    split = body.where(F.col("_text") != "").select(
+        split_fields("_text").alias("_raw"), trimmed_fields("_text").alias("_fields")
+    )
+    fields = F.col("_fields")
     cols = [
-        blank_to_null(field(raw, 0)).alias("ticker"),
+        blank_to_null(field(F.col("_raw"), 0)).alias("ticker"),
         midnight(leading_date(field(fields, 1))).alias("trade_date"),
         *[parse_decimal(field(fields, pos)).alias(col) for pos, col in enumerate(PRICE_FIELDS, start=2)],
         parse_whole(field(fields, 7), allow_zero_fraction=True).alias("volume"),
     ]
-    return lines.where((F.col("line_no") > 1) & (text != "")).select(*cols)
+    return split.select(*cols)
 
 
 # --------------------------------------------------------------------------
@@ -270,20 +287,15 @@ def ingest_benchmark_lines(lines: DataFrame) -> DataFrame:
     with a valid date, and a finite number as value (``.`` and blanks are
     missing values).  Several lines in one month all stay.
     """
-    fields = trimmed_fields(strip_ws("line"))
-    first = field(fields, 0)
-    day = leading_date(first)
-    value = parse_decimal(field(fields, 1))
-    keep = (
-        (F.size(fields) == 2)
-        & ~F.upper(first).isin(*BENCHMARK_HEADERS)
-        & day.isNotNull()
-        & value.isNotNull()
+    split = lines.select(trimmed_fields(strip_ws("line")).alias("_fields"))
+    two = split.where(F.size("_fields") == 2).select(
+        field(F.col("_fields"), 0).alias("_first"), field(F.col("_fields"), 1).alias("_value")
+    )
+    parsed = two.where(~F.upper("_first").isin(*BENCHMARK_HEADERS)).select(
+        leading_date("_first").alias("observation_date"), parse_decimal("_value").alias("value")
     )
-    return lines.where(keep).select(
-        day.alias("observation_date"),
-        month_text(day).alias("month"),
-        value.alias("value"),
+    return parsed.where(F.col("observation_date").isNotNull() & F.col("value").isNotNull()).select(
+        "observation_date", month_text("observation_date").alias("month"), "value"
     )
 
 
@@ -297,7 +309,8 @@ def split_mixed_feed(lines: DataFrame, close_pos: int = CONSOLIDATED_CLOSE_POS)
     without a valid day or a finite value, is dropped.  ``kind`` tells the two
     apart; see :func:`feed_prices` and :func:`feed_benchmark`.
     """
-    fields = trimmed_fields(strip_ws("line"))
+    split = lines.select(trimmed_fields(strip_ws("line")).alias("_fields"))
+    fields = F.col("_fields")
     n = F.size(fields)
     first = field(fields, 0)
     upper_first = F.upper(first)
@@ -309,19 +322,20 @@ def split_mixed_feed(lines: DataFrame, close_pos: int = CONSOLIDATED_CLOSE_POS)
         & ~upper_first.contains("RECORD_DATE")
     )
     kind = F.when(is_price, F.lit("price")).when(is_bench, F.lit("benchmark"))
-    day_text = F.when(is_price, field(fields, 1)).otherwise(first)
-    value_text = F.when(is_price, field(fields, close_pos)).otherwise(field(fields, 1))
-    day = leading_date(day_text)
-    value = parse_decimal(value_text)
-    return (
-        lines.select(
-            kind.alias("kind"),
-            F.when(is_price, first).alias("series"),
-            day.alias("day"),
-            value.alias("value"),
-        )
-        .where(F.col("kind").isNotNull() & F.col("day").isNotNull() & F.col("value").isNotNull())
-        .select("kind", "series", "day", month_text("day").alias("month"), "value")
+    routed = split.select(
+        kind.alias("kind"),
+        first.alias("_first"),
+        F.when(is_price, field(fields, 1)).otherwise(first).alias("_day_text"),
+        F.when(is_price, field(fields, close_pos)).otherwise(field(fields, 1)).alias("_value_text"),
+    ).where(F.col("kind").isNotNull())
+    parsed = routed.select(
+        "kind",
+        F.when(F.col("kind") == "price", F.col("_first")).alias("series"),
+        leading_date("_day_text").alias("day"),
+        parse_decimal("_value_text").alias("value"),
+    )
+    return parsed.where(F.col("day").isNotNull() & F.col("value").isNotNull()).select(
+        "kind", "series", "day", month_text("day").alias("month"), "value"
     )
 
 

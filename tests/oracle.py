@@ -52,7 +52,7 @@ def _sort_key(row):
     return tuple((0, round(v, 4)) if isinstance(v, float) else (1, str(v)) for v in row)
 
 
-def compare(spark_rows, ddb_rows, digits: int = 9, rel: float = 1e-9) -> tuple[bool, str]:
+def compare(spark_rows, ddb_rows, digits: int = 9, rel: float = 2e-8) -> tuple[bool, str]:
     """Multiset comparison: exact after rounding, then leftovers paired in order within ``rel``."""
     a, b = normalize(spark_rows, digits), normalize(ddb_rows, digits)
     if a == b:

@@ -27,10 +27,10 @@ def read_line_folder(spark: SparkSession, path: str, glob: str | None = None) ->
     an extra line, and a trailing ``\\r`` stays part of its line, as in the
     file.  Per-asset price files are small, so one file per row is cheap.
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path).select(
+    files = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
         F.regexp_replace("value", r"\n$", "").alias("content"),

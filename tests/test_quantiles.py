@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from plans import plan_text
 from tessera.operators import quantiles as qt
 
 
@@ -41,12 +42,10 @@ def test_exact_quantiles_match_percentile_disc(spark):
 
 def test_range_exchange_is_shared(spark):
     df = spark.range(1000).selectExpr("cast(id % 97 as double) as x")
-    plan = qt.discrete_quantiles(df, "x")._jdf.queryExecution().executedPlan().toString()
-    text = plan if "ReusedExchange" in plan else ""
     q = qt.discrete_quantiles(df, "x")
     q.collect()
-    final = q._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in final or text, "both branches must read one range exchange"
+    text = plan_text(q)
+    assert "ReusedExchange" in text, "both branches must read one range exchange"
 
 
 def test_approx_quartiles_within_rank_error(spark):

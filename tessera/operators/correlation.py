@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import competition_rank, row_positions
+
 MIN_PAIRS = 12
 
 
@@ -79,11 +81,11 @@ def order_by_correlation(stats: DataFrame) -> DataFrame:
 def with_position(stats: DataFrame) -> DataFrame:
     """Add ``position``, the 1-based place in :func:`order_by_correlation`'s order.
 
-    Results hold one row per series, so the single ordered window runs over a
-    small table.
+    Positions come from range partitions and per-partition offsets, so the
+    table is never gathered into one task.
     """
-    w = Window.orderBy(F.col("pearson_correlation").desc_nulls_last(), F.col("ticker").asc())
-    return stats.select(*stats.columns, F.row_number().over(w).cast("int").alias("position"))
+    order = [F.col("pearson_correlation").desc_nulls_last(), F.col("ticker").asc()]
+    return row_positions(stats, order, "position")
 
 
 def top_correlated(stats: DataFrame, k: int = 10, min_pairs: int = 100) -> DataFrame:
@@ -108,12 +110,11 @@ def reconcile(a: DataFrame, b: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """
 
     def ranked(df: DataFrame, tag: str) -> DataFrame:
-        w = Window.orderBy(F.col("pearson_correlation").desc())
-        rank = F.when(F.col("pearson_correlation").isNotNull(), F.rank().over(w))
-        return df.select(
+        r = competition_rank(df.select("ticker", "pearson_correlation"), "pearson_correlation", "ticker", "rank")
+        return r.select(
             "ticker",
             F.col("pearson_correlation").alias(f"r_{tag}"),
-            rank.cast("int").alias(f"rank_{tag}"),
+            F.col("rank").alias(f"rank_{tag}"),
             F.lit(True).alias(f"in_{tag}"),
         )
 

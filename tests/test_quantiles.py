@@ -68,3 +68,21 @@ def test_trim_keeps_fence_ends(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     kept = sorted(r.x for r in qt.trim_outside_fences(df, "x").collect())
     assert kept == [-15.0] + [0.0] * 4 + [10.0] * 4 + [25.0]
+
+
+def test_row_positions_match_a_global_sort(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.ranking import competition_rank, row_positions
+
+    rnd = random.Random(11)
+    rows = [(f"t{i:04d}", rnd.choice([None, 0.5, -0.25, rnd.random()])) for i in range(700)]
+    df = spark.createDataFrame(rows, "ticker string, r double").repartition(5)
+    got = {r.ticker: r.position for r in row_positions(
+        df, [F.col("r").desc_nulls_last(), F.col("ticker")], partitions=6).collect()}
+    expected = sorted(rows, key=lambda t: (t[1] is None, -(t[1] or 0.0), t[0]))
+    assert got == {t: i + 1 for i, (t, _) in enumerate(expected)}
+    ranks = {r.ticker: r.rank for r in competition_rank(df, "r", "ticker").collect()}
+    for t, v in rows:
+        want = None if v is None else 1 + sum(1 for _, w in rows if w is not None and w > v)
+        assert ranks[t] == want

@@ -4,8 +4,9 @@ An unpartitioned window (``row_number().over(Window.orderBy(...))``) moves
 every row into a single task.  Here rows are range-partitioned by the sort
 order instead; each partition numbers its rows locally, and a partition's
 offset is the row count of all earlier partitions, computed from one count
-per partition.  The range exchange is shared by both uses, so offsets and
-local numbers see the same partitioning.
+per partition.  The range-partitioned rows are checkpointed once, so the
+counts and the local numbers read the same partitions: re-sampling the range
+bounds in a second branch could otherwise split the rows differently.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.workspace import checkpoint_root
+
 
 def _partition_count(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -27,7 +30,9 @@ def row_positions(df: DataFrame, order: list[Column], name: str = "position",
     """
     parts = partitions or _partition_count(df)
     cols = df.columns
-    ranged = df.repartitionByRange(parts, *order).select(*cols, F.spark_partition_id().alias("_pid"))
+    checkpoint_root(df.sparkSession)
+    stored = df.repartitionByRange(parts, *order).checkpoint(eager=True)
+    ranged = stored.select(*cols, F.spark_partition_id().alias("_pid"))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -81,18 +81,17 @@ def month_end_by_start(
     """Last trading day's price per series and month, from valid ``(series, date, price)`` rows.
 
     Several rows on the last day (intraday snapshots, repeats, corrections)
-    resolve to the highest price.  Two hash aggregations replace a window over
-    raw rows: first the highest price per series and day, then the price of
-    the latest day per series and month.  Both combine map-side, so a series
-    with many rows per day never lands whole in one task.  Output:
-    ``series, month (date), price``.
+    resolve to the highest price.  One aggregate keeps the largest
+    ``(day, price)`` pair per series and month: structs compare field by
+    field, so that is the latest day and, on it, the highest price.  The
+    aggregate combines map-side, so roughly one partial row per series, month
+    and task is shuffled, however many daily or intraday rows a series has.
+    Output: ``series, month (date), price``.
     """
-    daily = projected.groupBy(F.col(series_col).alias("series"), F.col(date_col).alias("day")).agg(
-        F.max(price_col).alias("price")
-    )
-    return daily.groupBy("series", month_start("day").alias("month")).agg(
-        F.max_by("price", "day").alias("price")
-    )
+    last = F.max(F.struct(F.col(date_col).alias("day"), F.col(price_col).alias("price")))
+    return projected.groupBy(F.col(series_col).alias("series"), month_start(date_col).alias("month")).agg(
+        last.alias("_last")
+    ).select("series", "month", F.col("_last.price").alias("price"))
 
 
 def month_end_price(prices: DataFrame) -> DataFrame:
@@ -125,14 +124,15 @@ def history_profile(prices: DataFrame, short_months: int = 50) -> DataFrame:
 def quality_profile(prices: DataFrame) -> DataFrame:
     """Per-ticker data-quality counts of the consolidated table.
 
-    Rows are first collapsed to distinct rows with their multiplicity, so the
-    hot ticker's repeats are combined map-side; every count is then a sum over
-    that much smaller table.
+    Rows are hash-partitioned once by ticker and calendar day.  Repeated rows
+    share ticker and day, so collapsing rows to distinct rows with their
+    multiplicity, and finding days with conflicting closes, both run on that
+    partitioning without another shuffle; only per-ticker partial counts are
+    shuffled afterwards.  The hot ticker is spread over its days.
     """
     close = F.col("close")
-    rows = prices.select(*PRICE_TABLE_COLUMNS).groupBy(*PRICE_TABLE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    by_day = prices.select(*PRICE_TABLE_COLUMNS, day_of("trade_date").alias("day")).repartition("ticker", "day")
+    rows = by_day.groupBy("ticker", "day", *PRICE_TABLE_COLUMNS[1:]).agg(F.count(F.lit(1)).alias("copies"))
 
     def copies_where(cond):
         return F.sum(F.when(cond, F.col("copies")).otherwise(F.lit(0)))
@@ -145,13 +145,13 @@ def quality_profile(prices: DataFrame) -> DataFrame:
         copies_where(F.isnan(close) | (F.abs(close) == float("inf"))).alias("n_bad_close"),
         copies_where(close == 0).alias("n_zero_close"),
         copies_where((close < 0) & (F.abs(close) < float("inf"))).alias("n_negative_close"),
-        F.min(day_of("trade_date")).alias("first_day"),
-        F.max(day_of("trade_date")).alias("last_day"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
     )
     conflicts = (
-        rows.where(F.col("trade_date").isNotNull() & close.isNotNull())
-        .select("ticker", day_of("trade_date").alias("day"), "close")
-        .distinct()
+        rows.where(F.col("day").isNotNull() & close.isNotNull())
+        .groupBy("ticker", "day", "close")
+        .agg(F.count(F.lit(1)).alias("_rows"))
         .groupBy("ticker", "day")
         .agg(F.count(F.lit(1)).alias("n_closes"))
         .where(F.col("n_closes") >= 2)

@@ -45,7 +45,7 @@ def test_no_python_in_plans(spark, sf001, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_month_end_uses_hash_aggregates(spark, sf001):
+def test_month_end_combines_before_the_shuffle(spark, sf001):
     text = plan_text(index.month_end_price(spark, sf001))
-    assert "partial_max" in text and "partial_max_by" in text
+    assert "partial_max" in text
     assert "Window" not in text

@@ -124,44 +124,42 @@ def history_profile(prices: DataFrame, short_months: int = 50) -> DataFrame:
 def quality_profile(prices: DataFrame) -> DataFrame:
     """Per-ticker data-quality counts of the consolidated table.
 
-    Rows are hash-partitioned once by ticker and calendar day.  Repeated rows
-    share ticker and day, so collapsing rows to distinct rows with their
-    multiplicity, and finding days with conflicting closes, both run on that
-    partitioning without another shuffle; only per-ticker partial counts are
-    shuffled afterwards.  The hot ticker is spread over its days.
+    Row counts, invalid closes and the date range are plain per-ticker sums
+    and extremes, combined map-side.  A conflicting day is a ticker-day whose
+    smallest and largest non-null close differ (two or more distinct closes;
+    NaN equals NaN in Spark), again a combining aggregate.  Only the repeat
+    count needs distinct rows, the one aggregate that shuffles every row,
+    hashed on all columns so the hot ticker spreads over all tasks.
     """
     close = F.col("close")
-    by_day = prices.select(*PRICE_TABLE_COLUMNS, day_of("trade_date").alias("day")).repartition("ticker", "day")
-    rows = by_day.groupBy("ticker", "day", *PRICE_TABLE_COLUMNS[1:]).agg(F.count(F.lit(1)).alias("copies"))
-
-    def copies_where(cond):
-        return F.sum(F.when(cond, F.col("copies")).otherwise(F.lit(0)))
-
-    per_ticker = rows.groupBy("ticker").agg(
-        F.sum("copies").alias("n_rows"),
-        F.sum(F.col("copies") - 1).alias("n_repeats"),
-        copies_where(F.col("trade_date").isNull()).alias("n_null_date"),
-        copies_where(close.isNull()).alias("n_null_close"),
-        copies_where(F.isnan(close) | (F.abs(close) == float("inf"))).alias("n_bad_close"),
-        copies_where(close == 0).alias("n_zero_close"),
-        copies_where((close < 0) & (F.abs(close) < float("inf"))).alias("n_negative_close"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
+    day = day_of("trade_date")
+
+    def count_if(cond):
+        return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
+
+    per_ticker = prices.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        count_if(F.col("trade_date").isNull()).alias("n_null_date"),
+        count_if(close.isNull()).alias("n_null_close"),
+        count_if(F.isnan(close) | (F.abs(close) == float("inf"))).alias("n_bad_close"),
+        count_if(close == 0).alias("n_zero_close"),
+        count_if((close < 0) & (F.abs(close) < float("inf"))).alias("n_negative_close"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
     )
+    distinct_rows = dedupe_rows(prices).groupBy("ticker").agg(F.count(F.lit(1)).alias("n_distinct"))
     conflicts = (
-        rows.where(F.col("day").isNotNull() & close.isNotNull())
-        .groupBy("ticker", "day", "close")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .groupBy("ticker", "day")
-        .agg(F.count(F.lit(1)).alias("n_closes"))
-        .where(F.col("n_closes") >= 2)
+        prices.where(F.col("trade_date").isNotNull() & close.isNotNull())
+        .groupBy("ticker", day.alias("day"))
+        .agg(F.min("close").alias("lo"), F.max("close").alias("hi"))
+        .where(F.col("lo") != F.col("hi"))
         .groupBy("ticker")
         .agg(F.count(F.lit(1)).alias("n_conflict_days"))
     )
-    return per_ticker.join(conflicts, "ticker", "left").select(
+    return per_ticker.join(distinct_rows, "ticker").join(conflicts, "ticker", "left").select(
         "ticker",
         F.col("n_rows").cast("bigint"),
-        F.col("n_repeats").cast("bigint"),
+        (F.col("n_rows") - F.col("n_distinct")).cast("bigint").alias("n_repeats"),
         F.col("n_null_date").cast("bigint"),
         F.col("n_null_close").cast("bigint"),
         F.col("n_bad_close").cast("bigint"),

@@ -182,16 +182,16 @@ def reconcile_correlations(spark: SparkSession, data_dir: str, code: str = DEFAU
     return corr.reconcile(join_first(monthly, bench), lag_first(monthly, bench), tolerance)
 
 
-def top_correlated(spark: SparkSession, data_dir: str, k: int = 10, min_pairs: int = 60) -> DataFrame:
+def top_correlated(spark: SparkSession, data_dir: str, k: int = 10, min_pairs: int = 100) -> DataFrame:
     """The ``k`` best join-first correlations among tickers with ``min_pairs`` pairs.
 
-    The report's threshold is 100 pairs; 60 suits panels with shorter
-    histories, such as the bundled sample tables.
+    The default of 100 pairs suits decades-long histories; pass a lower
+    value, such as 60, for panels whose histories are shorter.
     """
     return corr.top_correlated(correlation_join_first(spark, data_dir), k, min_pairs)
 
 
-def correlation_summary(spark: SparkSession, data_dir: str, min_pairs: int = 60, cut: float = 0.2) -> DataFrame:
+def correlation_summary(spark: SparkSession, data_dir: str, min_pairs: int = 100, cut: float = 0.2) -> DataFrame:
     """Headline figures of the join-first correlations (see :func:`tessera.operators.correlation.summary`)."""
     return corr.summary(correlation_join_first(spark, data_dir), min_pairs, cut)
 
@@ -364,12 +364,12 @@ FROM a FULL OUTER JOIN b ON a.ticker = b.ticker"""
 TOP_CORRELATED_SQL = f"""WITH {sq.JOIN_FIRST_CTES}
 SELECT ticker, months_correlated, pearson_correlation,
        CAST(row_number() OVER (ORDER BY pearson_correlation DESC, ticker) AS INTEGER) AS rank
-FROM join_first WHERE pearson_correlation IS NOT NULL AND months_correlated >= 60
+FROM join_first WHERE pearson_correlation IS NOT NULL AND months_correlated >= 100
 ORDER BY pearson_correlation DESC, ticker LIMIT 10"""
 
 CORRELATION_HEADLINES_SQL = f"""WITH {sq.JOIN_FIRST_CTES}
 SELECT count(*) AS n_series,
-       max(pearson_correlation) FILTER (WHERE months_correlated >= 60) AS best_r,
+       max(pearson_correlation) FILTER (WHERE months_correlated >= 100) AS best_r,
        CAST(count(*) FILTER (WHERE abs(pearson_correlation) < 0.2) AS DOUBLE)
          / NULLIF(count(pearson_correlation), 0) AS weak_share
 FROM join_first"""

@@ -290,7 +290,6 @@ SELECT month AS date, 'housing_index' AS label, housing_index AS value FROM comp
 ORDER BY date, label"""
 
 INDEX_CHANGE_CORRELATION_SQL = f"""WITH {sq.INDEX_CTES},
-{sq.bench_months('RHPI_SA', 'sa')},
 aligned AS (SELECT i.month, i.stock_index AS s, sa.value AS h FROM idx i JOIN sa USING (month)),
 ch AS (SELECT s / lag(s) OVER w - 1 AS x, h / lag(h) OVER w - 1 AS y FROM aligned WINDOW w AS (ORDER BY month)),
 pairs AS (SELECT * FROM ch WHERE x IS NOT NULL AND y IS NOT NULL)
@@ -345,3 +344,12 @@ UNION ALL
 SELECT series_code, strftime(month, '%Y-%m'), 'null_value', n_rows FROM full_months WHERE n_rows > 0 AND n_values = 0
 UNION ALL
 SELECT series_code, strftime(month, '%Y-%m'), 'multiple', n_rows FROM full_months WHERE n_rows >= 2"""
+
+_FILE_POINTS = f"""{sq.by_header_cte()},
+valid AS (
+  SELECT file_path AS series, {sq.leading_date(sq.named('date'))} AS day, {sq.decimal(sq.named('adj_close'))} AS price
+  FROM aligned
+  WHERE {sq.leading_date(sq.named('date'))} IS NOT NULL AND {sq.decimal(sq.named('adj_close'))} > 0)"""
+
+FILE_INDEX_VS_BENCHMARK_SQL = f"""WITH {sq.comparison_ctes(_FILE_POINTS)}
+SELECT {sq.month_text('month')} AS month, stock_index, housing_index FROM comparison ORDER BY month"""

@@ -115,9 +115,14 @@ steps AS (
 lag_first AS ({pearson_select('ticker', 'steps', 12, drop_flat=True)})"""
 
 
-RETURNS_CTES = """valid AS (
+DAILY_VALID_CTE = """valid AS (
   SELECT ticker AS series, CAST(trade_date AS DATE) AS day, adj_close AS price
-  FROM daily_prices WHERE trade_date IS NOT NULL AND isfinite(adj_close) AND adj_close > 0),
+  FROM daily_prices WHERE trade_date IS NOT NULL AND isfinite(adj_close) AND adj_close > 0)"""
+
+
+def returns_ctes(valid_cte: str = DAILY_VALID_CTE) -> str:
+    """CTEs ``valid, month_end, returns`` from a ``valid(series, day, price)`` CTE."""
+    return f"""{valid_cte},
 month_end AS (
   SELECT series, month, price FROM (
     SELECT series, CAST(date_trunc('month', day) AS DATE) AS month, price,
@@ -130,6 +135,9 @@ returns AS (
     FROM month_end WINDOW w AS (PARTITION BY series ORDER BY month)) WHERE prev IS NOT NULL)"""
 
 
+RETURNS_CTES = returns_ctes()
+
+
 def exact_fences_ctes(src: str = "returns", col: str = "return_pct") -> str:
     """CTEs ``ranked, quartiles, fences``: discrete quartiles by cumulative counts, then 1.5 IQR fences."""
     return f"""ranked AS (
@@ -141,11 +149,11 @@ quartiles AS (
 fences AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM quartiles)"""
 
 
-TRIMMED_CTES = f"""{RETURNS_CTES},
+def comparison_ctes(valid_cte: str = DAILY_VALID_CTE) -> str:
+    """CTEs from valid prices to ``trimmed``, ``growth``, ``idx`` and ``comparison``."""
+    return f"""{returns_ctes(valid_cte)},
 {exact_fences_ctes()},
-trimmed AS (SELECT r.* FROM returns r, fences f WHERE r.return_pct BETWEEN f.lo AND f.hi)"""
-
-INDEX_CTES = f"""{TRIMMED_CTES},
+trimmed AS (SELECT r.* FROM returns r, fences f WHERE r.return_pct BETWEEN f.lo AND f.hi),
 avg_month AS (SELECT month, avg(return_pct) AS avg_return FROM trimmed GROUP BY month),
 growth AS (
   SELECT month, avg_return, 1 + avg_return / 100 AS multiplier,
@@ -154,9 +162,7 @@ growth AS (
   FROM avg_month),
 idx AS (
   SELECT g.month, g.avg_return, g.cum_growth / b.cum_growth * 100 AS stock_index
-  FROM growth g, (SELECT cum_growth FROM growth WHERE month = DATE '2000-01-01') b)"""
-
-COMPARISON_CTES = f"""{INDEX_CTES},
+  FROM growth g, (SELECT cum_growth FROM growth WHERE month = DATE '2000-01-01') b),
 {bench_months('RHPI_SA', 'sa')},
 sa_rebased AS (
   SELECT s.month, s.value / b.value * 100 AS housing_index
@@ -164,6 +170,14 @@ sa_rebased AS (
 comparison AS (SELECT i.month, i.stock_index, s.housing_index FROM idx i JOIN sa_rebased s USING (month))"""
 
 
+TRIMMED_CTES = f"""{RETURNS_CTES},
+{exact_fences_ctes()},
+trimmed AS (SELECT r.* FROM returns r, fences f WHERE r.return_pct BETWEEN f.lo AND f.hi)"""
+
+INDEX_CTES = comparison_ctes()
+COMPARISON_CTES = INDEX_CTES
+
+
 def asset_lines(source: str = "price_lines", benchmark_file: str = "RHPI_NSA.csv") -> str:
     return f"(SELECT * FROM {source} WHERE {file_name('file_path')} <> '{benchmark_file}')"
 

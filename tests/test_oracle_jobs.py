@@ -85,3 +85,18 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+def test_index_from_price_files_matches_on_a_panel_covering_the_base(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    cols, expected = oracle.duckdb_rows(data_dir, index.FILE_INDEX_VS_BENCHMARK_SQL)
+    df = index.index_from_price_files(spark, data_dir)
+    assert list(df.columns) == cols
+    ok, msg = oracle.compare([tuple(r) for r in df.collect()], expected)
+    assert ok, msg
+
+
+def test_index_from_price_files_fails_without_the_base_month(spark, sf001):
+    # no landing file at this scale reaches back to 2000-01
+    with pytest.raises(Exception, match="base month 2000-01"):
+        index.index_from_price_files(spark, sf001).collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from tessera.plans import correlation, files, index, quality, stages
+from tessera.plans import columns, correlation, files, index, quality, stages
 
 CASES = {
     "correlation_join_first": (correlation.correlation_join_first, correlation.JOIN_FIRST_CORRELATION_SQL),
@@ -65,6 +65,13 @@ CASES = {
     "merge_price_revisions": (files.merge_price_revisions, files.LATEST_REVISIONS_SQL),
     "sink_csv": (files.sink_csv, index.TRIMMED_RETURNS_SQL),
     "materialize_stage": (files.materialize_stage, files.STORED_MONTHLY_STOCKS_SQL),
+    "parse_dates": (columns.parse_dates, columns.DATE_FIELDS_SQL),
+    "text_fields": (columns.text_fields, columns.LINE_SHAPES_SQL),
+    "safe_ratio": (columns.safe_ratio, columns.MONTHLY_CHANGES_SQL),
+    "math_functions": (columns.math_functions, columns.RETURN_STATISTICS_SQL),
+    "format_fixed": (columns.format_fixed, columns.FIXED_POINT_CORRELATIONS_SQL),
+    "join_indices": (columns.join_indices, columns.TWO_BENCHMARKS_REBASED_SQL),
+    "sort_by_key": (columns.sort_by_key, columns.ORDERED_MONTHLY_MEANS_SQL),
 }
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tessera.functions.numbers import fixed6, is_finite
+from tessera.sources.workspace import work_dir
 
 DATABASE = "tessera"
 
@@ -80,9 +81,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ensure_database(spark: SparkSession, database: str = DATABASE, location: str | None = None) -> None:
-    """Create the database if absent."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    """Create the database if absent, by default in the shared work folder.
+
+    Without a location the catalog would put the database folder under the
+    warehouse directory, by default relative to the working directory of the
+    Spark driver process.
+    """
+    where = location or work_dir(spark, f"warehouse/{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{where}'")
 
 
 def replace_table(df: DataFrame, name: str, path: str, database: str = DATABASE) -> DataFrame:

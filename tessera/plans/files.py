@@ -7,6 +7,8 @@ joined back by ``file_path``.  Outputs replace earlier ones.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tessera.sources import sinks
 from tessera.sources import tables
 from tessera.sources.lines import lines_except_file, lines_of_file, lines_with_prefix
 from tessera.sources.workspace import work_dir
+from tessera.streaming.upsert import upsert_partitions
 
 BENCHMARK_FILE = "RHPI_NSA.csv"
 CHUNK_PREFIX = "combined_stocks"
@@ -174,14 +177,39 @@ def merge_revisions(current: DataFrame | None, incoming: DataFrame) -> DataFrame
     return latest_revisions(rows)
 
 
+def upsert_revisions(rows: DataFrame, table: str) -> None:
+    """Upsert revision rows into the consolidated table at ``table`` (partitioned by month).
+
+    Only the months the rows touch are rewritten.  Within them the latest
+    delivered file's last line wins per ticker and day, so merging files one
+    at a time, in any batches or all at once gives the same table, and
+    merging a file again changes nothing.
+    """
+    upsert_partitions(
+        latest_revisions(rows).withColumn("month", F.date_format("trade_date", "yyyy-MM")),
+        table,
+        ["ticker", "trade_date"],
+        "month",
+        merge=lambda stored, incoming: merge_revisions(stored, incoming),
+    )
+
+
 def merge_price_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge every delivered per-asset file into the consolidated table, latest delivery winning."""
-    merged = merge_revisions(None, revision_rows(_asset_lines(spark, data_dir)))
-    path = out_dir or work_dir(spark, "merged_prices")
-    merged.write.mode("overwrite").parquet(path)
+    """Upsert every delivered per-asset file into the consolidated table, latest delivery winning.
+
+    The table lives in ``out_dir`` (by default a folder of the shared work
+    area named for the data folder), so a rerun re-merges into the same table
+    and leaves it unchanged.
+    """
+    path = out_dir or work_dir(spark, f"merged_prices/{_folder_key(data_dir)}")
+    upsert_revisions(revision_rows(_asset_lines(spark, data_dir)), path)
     return spark.read.parquet(path).select(*REVISION_COLUMNS, "source_path")
 
 
+def _folder_key(data_dir: str) -> str:
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 # ---- stages and sinks --------------------------------------------------------
 
 

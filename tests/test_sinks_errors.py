@@ -125,3 +125,28 @@ def test_index_job_writes_one_csv(spark, sf001, tmp_out):
     assert len(parts) == 1
     row = [r for r in out.collect() if r.month == "2000-01"]
     assert row and row[0].stock_index == 100.0
+
+
+def test_revision_upserts_into_a_stored_table(spark, tmp_out):
+    t = [dt.datetime(2024, m, 1, tzinfo=dt.timezone.utc) for m in (1, 2, 3)]
+    header = "Date,Adj Close,Close,High,Low,Open,Volume"
+    deliveries = [
+        ({"file:///l/d1/AAA.csv": [header, "2000-01-03,1,1,1,1,1,1", "2000-02-01,2,2,2,2,2,2"]}, t[0]),
+        ({"file:///l/d2/AAA.csv": [header, "2000-02-01,5,5,5,5,5,5"]}, t[1]),
+        ({"file:///l/d3/BBB.csv": [header, "2000-01-03,7,7,7,7,7,7"]}, t[2]),
+    ]
+    frames = [files.revision_rows(lines_df(spark, f, {p: when for p in f})) for f, when in deliveries]
+    one_by_one, all_at_once = f"{tmp_out}/a", f"{tmp_out}/b"
+    for frame in frames:
+        files.upsert_revisions(frame, one_by_one)
+    files.upsert_revisions(frames[1], one_by_one)
+    files.upsert_revisions(frames[0].unionByName(frames[1]).unionByName(frames[2]), all_at_once)
+
+    def rows(path):
+        return sorted((r.ticker, str(r.trade_date), r.close, r.source_path) for r in spark.read.parquet(path).collect())
+
+    assert rows(one_by_one) == rows(all_at_once) == [
+        ("AAA", "2000-01-03 00:00:00", 1.0, "file:///l/d1/AAA.csv"),
+        ("AAA", "2000-02-01 00:00:00", 5.0, "file:///l/d2/AAA.csv"),
+        ("BBB", "2000-01-03 00:00:00", 7.0, "file:///l/d3/BBB.csv"),
+    ]

@@ -110,12 +110,13 @@ def test_series_ids_from_file_names(spark):
 
 
 def test_columns_align_by_header_name(spark):
+    # two made-up deliveries with the columns in different orders, one header with a byte-order mark
     when = {
         "file:///l/d1/AAA.csv": dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
         "file:///l/d1/BBB.csv": dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc),
     }
     lines = lines_df(spark, {
-        "file:///l/d1/AAA.csv": ["﻿Date,Adj Close,Close,High,Low,Open,Volume", "2000-01-03,1,2,3,4,5,6"],
+        "file:///l/d1/AAA.csv": ["\ufeffDate,Adj Close,Close,High,Low,Open,Volume", "2000-01-03,1,2,3,4,5,6"],
         "file:///l/d1/BBB.csv": ["Date,Open,High,Low,Close,Adj Close,Volume", "2000-01-03,5,3,4,2,1,6"],
     }, when)
     rows = {r.ticker: tuple(r)[1:] for r in pf.consolidate_price_files(lines).collect()}

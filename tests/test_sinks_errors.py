@@ -103,6 +103,7 @@ def test_revisions_are_batch_independent(spark):
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     t1 = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
     header = "Date,Adj Close,Close,High,Low,Open,Volume"
+    # made-up deliveries: the later file revises one day and repeats it
     first = {"file:///l/d1/AAA.csv": [header, "2000-01-03,1,1,1,1,1,1", "2000-01-04,2,2,2,2,2,2"]}
     later = {"file:///l/d2/AAA.csv": [header, "2000-01-04,9,9,,9,9,9", "2000-01-04,8,8,8,8,8,8"]}
     a = files.revision_rows(lines_df(spark, first, {"file:///l/d1/AAA.csv": t0}))
@@ -130,6 +131,7 @@ def test_index_job_writes_one_csv(spark, sf001, tmp_out):
 def test_revision_upserts_into_a_stored_table(spark, tmp_out):
     t = [dt.datetime(2024, m, 1, tzinfo=dt.timezone.utc) for m in (1, 2, 3)]
     header = "Date,Adj Close,Close,High,Low,Open,Volume"
+    # made-up deliveries of two tickers, the second one revising a day of the first
     deliveries = [
         ({"file:///l/d1/AAA.csv": [header, "2000-01-03,1,1,1,1,1,1", "2000-02-01,2,2,2,2,2,2"]}, t[0]),
         ({"file:///l/d2/AAA.csv": [header, "2000-02-01,5,5,5,5,5,5"]}, t[1]),

@@ -106,9 +106,10 @@ def _comparison_rows(comparison: DataFrame) -> DataFrame:
     return comparison.orderBy("month").select(month_text("month").alias("month"), "stock_index", "housing_index")
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Write ``rows`` as one CSV file with a header and return it read back with ``schema``."""
-    sinks.write_csv(rows, path, single_file=True)
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType,
+                    single_file: bool = True) -> DataFrame:
+    """Write ``rows`` as CSV with a header (one file by default) and return it read back with ``schema``."""
+    sinks.write_csv(rows, path, single_file=single_file)
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
@@ -117,20 +118,27 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, schema: T.S
 # --------------------------------------------------------------------------
 
 
-def _returns_distribution(spark: SparkSession, data_dir: str, out_dir: str | None, exact: bool, name: str) -> DataFrame:
+def _returns_distribution(spark: SparkSession, data_dir: str, out_dir: str | None, exact: bool, name: str,
+                          single_file: bool) -> DataFrame:
     returns = trimmed(panel_returns(tables.daily_prices(spark, data_dir)), exact)
     rows = _returns_rows(returns).orderBy("month")
-    return _write_and_read(spark, rows, out_dir or work_dir(spark, name), RETURNS_SCHEMA)
+    return _write_and_read(spark, rows, out_dir or work_dir(spark, name), RETURNS_SCHEMA, single_file)
 
 
-def returns_distribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Outlier-trimmed monthly returns of all tickers (exact quartiles), written as one CSV."""
-    return _returns_distribution(spark, data_dir, out_dir, True, "returns_distribution")
+def returns_distribution(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         single_file: bool = True) -> DataFrame:
+    """Outlier-trimmed monthly returns of all tickers (exact quartiles), written as CSV ordered by month.
+
+    One file by default; on very large panels pass ``single_file=False`` so
+    the ordered rows are written by every task instead of funnelled through one.
+    """
+    return _returns_distribution(spark, data_dir, out_dir, True, "returns_distribution", single_file)
 
 
-def approx_returns_distribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_returns_distribution(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                single_file: bool = True) -> DataFrame:
     """As :func:`returns_distribution` with sketch-based quartiles (1% rank error)."""
-    return _returns_distribution(spark, data_dir, out_dir, False, "approx_returns_distribution")
+    return _returns_distribution(spark, data_dir, out_dir, False, "approx_returns_distribution", single_file)
 
 
 def _trimmed_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,6 @@ def upsert_partitions(
     micro-batch replayed after a failure leaves the same table.
     """
     spark = updates.sparkSession
-    checkpoint_root(spark)
     current = read_table_or_none(spark, path)
     if current is None:
         merged = updates
@@ -58,7 +57,9 @@ def upsert_partitions(
         touched = updates.select(partition_col).distinct()
         stored = current.join(touched, partition_col, "left_semi")
         merged = (merge or (lambda s, u: replace_rows(s, u, keys)))(stored, updates.select(*current.columns))
-    merged = merged.checkpoint(eager=True)
+        # the merge reads partitions about to be replaced: materialize it first
+        checkpoint_root(spark)
+        merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -60,8 +60,11 @@ def upsert_partitions(
         # the merge reads partitions about to be replaced: materialize it first
         checkpoint_root(spark)
         merged = merged.checkpoint(eager=True)
+    # adaptive execution sizes the write tasks per partition value: small
+    # months share a task and file, large ones are split over several
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

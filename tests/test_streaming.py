@@ -76,8 +76,9 @@ def test_month_end_finalize_drops_rows_behind_the_watermark(spark, tmp_out):
         [("A", dt.datetime(2000, 1, 31, 16), 9.0, 9.0, 1.0, 1.0, 1.0, 1), ("A", dt.datetime(2000, 3, 1), 8.0, 8.0, 1.0, 1.0, 1.0, 1)],
     ]
     for rows in batches:
-        spark.createDataFrame(rows, PRICE_TABLE_SCHEMA).write.mode("append").parquet(landing)
-        time.sleep(0.05)
+        # one file per round, a second apart, so the stream reads the rounds in order
+        spark.createDataFrame(rows, PRICE_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(1.1)
     stream = jobs.table_stream(spark, landing, PRICE_TABLE_SCHEMA, max_files_per_trigger=1)
     jobs.month_end_finalize_stream(spark, stream, sink, ck).awaitTermination()
     got = {r.month: (r.price, str(r.last_day)) for r in spark.read.parquet(sink).collect()}

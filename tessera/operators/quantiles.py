@@ -6,7 +6,8 @@ value's cumulative count is its partition's offset plus a running sum inside
 the partition.  Only one row per partition (the partition totals) and one
 result row ever meet in a single task.  The range exchange is shared by both
 branches of the plan (Spark reuses the exchange), so offsets and running sums
-see the same partitioning.
+see the same partitioning; the job checks that the last cumulative count
+equals the total and fails rather than return misaligned ranks.
 
 Approximate quantiles use Spark's mergeable Greenwald-Khanna sketch
 (``percentile_approx``), one partial sketch per task.
@@ -62,12 +63,20 @@ def discrete_quantiles(
         F.broadcast(offsets), "pid", "inner"
     )
     cum = F.col("off") + F.col("run")
-    return cumulative.agg(
+    row = cumulative.agg(
         *[
             F.min(F.when(cum.cast("double") >= F.lit(float(p)) * F.col("n").cast("double"), F.col("v"))).alias(name)
             for p, name in zip(probs, names)
-        ]
+        ],
+        F.max(cum).alias("_top"),
+        F.max("n").alias("_n"),
     )
+    # the last cumulative count equals the total only when offsets and running
+    # sums saw the same range partitions
+    aligned = F.when(
+        F.col("_top") != F.col("_n"), F.raise_error(F.lit("quantile ranks do not line up across partitions"))
+    )
+    return row.select(*[F.coalesce(aligned, F.col(name)).alias(name) for name in names])
 
 
 def approx_quantiles(

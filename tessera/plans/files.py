@@ -19,7 +19,8 @@ from tessera.sources import sinks
 from tessera.sources import tables
 from tessera.sources.lines import lines_except_file, lines_of_file, lines_with_prefix
 from tessera.sources.workspace import work_dir
-from tessera.streaming.upsert import upsert_partitions
+from tessera.operators.joins import is_small
+from tessera.streaming.upsert import read_table_or_none, upsert_partitions
 
 BENCHMARK_FILE = "RHPI_NSA.csv"
 CHUNK_PREFIX = "combined_stocks"
@@ -180,18 +181,28 @@ def merge_revisions(current: DataFrame | None, incoming: DataFrame) -> DataFrame
 def upsert_revisions(rows: DataFrame, table: str) -> None:
     """Upsert revision rows into the consolidated table at ``table`` (partitioned by month).
 
-    Only the months the rows touch are rewritten.  Within them the latest
-    delivered file's last line wins per ticker and day, so merging files one
-    at a time, in any batches or all at once gives the same table, and
-    merging a file again changes nothing.
+    Within the months the rows touch, only rows that beat the stored row of
+    their ticker and day (a later file, then a later line) are written, and
+    only the months holding such rows are rewritten.  Merging files one at a
+    time, in any batches or all at once gives the same table, and merging a
+    file again leaves the table as it is without rewriting it.
     """
-    upsert_partitions(
-        latest_revisions(rows).withColumn("month", F.date_format("trade_date", "yyyy-MM")),
-        table,
-        ["ticker", "trade_date"],
-        "month",
-        merge=lambda stored, incoming: merge_revisions(stored, incoming),
-    )
+    spark = rows.sparkSession
+    keys = ["ticker", "trade_date"]
+    rank = F.struct("source_modified", "source_line", "source_path")
+    incoming = latest_revisions(rows).withColumn("month", F.date_format("trade_date", "yyyy-MM"))
+    current = read_table_or_none(spark, table)
+    if current is not None:
+        touched = incoming.select("month").distinct()
+        stored = current.join(touched, "month", "left_semi").select(*keys, rank.alias("_stored"))
+        incoming = (
+            incoming.join(stored, keys, "left")
+            .where(F.col("_stored").isNull() | (rank > F.col("_stored")))
+            .drop("_stored")
+        )
+        if is_small(incoming, 0):
+            return
+    upsert_partitions(incoming, table, keys, "month", merge=lambda kept, new: merge_revisions(kept, new))
 
 
 def merge_price_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

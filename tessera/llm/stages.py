@@ -1,0 +1,18 @@
+"""Stored stages: intermediate tables written once to the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tessera.sources.workspace import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    Later jobs then read the files instead of repeating the work, whichever
+    executors have been lost since, and Spark plans joins on their real size.
+    """
+    path = work_dir(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

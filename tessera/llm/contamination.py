@@ -12,6 +12,8 @@ the radius are confirmed on their weighted shingles.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +24,19 @@ BLOCKS = 8
 BLOCK_BITS = BITS // BLOCKS
 # Two fingerprints that differ by two bits or more in every block differ by 16.
 RADIUS = 2 * BLOCKS - 1
+# Benchmark shingles that are sent to all executors at once, about 10 MB; a
+# larger benchmark is looked for in several passes over the documents.
+SHINGLES_AT_ONCE = 500_000
 
 
-def words_of(text: str) -> Column:
-    """The lower-case runs of letters and digits of a text column."""
-    return F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def word_hashes(text: str) -> Column:
+    """Hashes of the lower-case runs of letters and digits of a text column."""
+    words = F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def shingle_hashes(words: str, size: int) -> Column:
-    """The hash of every run of ``size`` words of an array column; empty if there are fewer."""
+    """The hash of every run of ``size`` elements of an array column; empty if there are fewer."""
     last = F.size(words) - size + 1
     runs = F.transform(
         F.sequence(F.lit(0), F.greatest(last, F.lit(1)) - 1),
@@ -99,43 +105,31 @@ def contaminated_passages(
     Equal items each get a row, as does each of several rows of one document id,
     merged by that id.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), words_of(item_text_col).alias("words")).where(
-        F.col("item_id").isNotNull() & (F.size("words") >= shingle_words)
+    items = benchmark.select(F.col(item_col).alias("item_id"), word_hashes(item_text_col).alias("hashes")).where(
+        F.col("item_id").isNotNull() & (F.size("hashes") >= shingle_words)
     )
     items = stored(
-        items.select("item_id", F.size("words").alias("n_words"), shingle_hashes("words", shingle_words).alias("shingles"),
-                     F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")),
+        items.select("item_id", F.size("hashes").alias("n_words"), "hashes", shingle_hashes("hashes", shingle_words).alias("shingles")),
         "benchmark_items",
     )
     starts = stored(items.select("n_words", F.explode("shingles").alias("shingle")).distinct(), "benchmark_shingles")
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    worded = texts.select("id", words_of("text").alias("words"))
-    places = (
-        worded.select("id", F.posexplode(shingle_hashes("words", shingle_words)).alias("first_word", "shingle"))
-        .join(starts, "shingle")
-        .groupBy("id")
-        .agg(F.collect_set(F.struct("first_word", "n_words")).alias("places"))
-    )
-    places = stored(places, "window_places")
-
-    held = worded.join(places, "id").select(
-        "id", "places", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-        shingle_hashes("words", shingle_words).alias("shingles"),
-    )
-    windows = held.select("id", "hashes", "shingles", F.explode("places").alias("place")).select(
-        "id",
-        "place.first_word",
-        "place.n_words",
-        F.slice("hashes", F.col("place.first_word") + 1, F.col("place.n_words")).alias("hashes"),
-        F.slice("shingles", F.col("place.first_word") + 1, F.col("place.n_words") - shingle_words + 1).alias("shingles"),
-    )
-    windows = stored(windows.withColumn("window", F.xxhash64("hashes", "n_words")), "windows")
+    texts = docs.select(F.col(id_col).alias("id"), word_hashes(text_col).alias("hashes")).where("id is not null")
+    places = texts.select("id", "hashes", F.posexplode(shingle_hashes("hashes", shingle_words)).alias("first_word", "shingle"))
+    blocks = -(-starts.count() // SHINGLES_AT_ONCE) or 1
+    found = [
+        places.join(F.broadcast(starts.where(F.pmod(F.xxhash64("shingle"), F.lit(blocks)) == block)), "shingle").select(
+            "id", "first_word", "n_words", F.slice("hashes", F.col("first_word") + 1, F.col("n_words")).alias("hashes")
+        )
+        for block in range(blocks)
+    ]
+    windows = stored(reduce(DataFrame.union, found).withColumn("window", F.xxhash64("hashes", "n_words")), "windows")
     # The same passage may stand in very many documents; it is fingerprinted once.
-    passages = windows.groupBy("window").agg(
-        F.first("n_words").alias("n_words"), F.first("hashes").alias("hashes"), F.first("shingles").alias("shingles")
+    passages = windows.groupBy("window").agg(F.first("n_words").alias("n_words"), F.first("hashes").alias("hashes"))
+    passages = stored(
+        passages.select("window", "n_words", simhash("hashes").alias("print"), shingle_hashes("hashes", shingle_words).alias("shingles")),
+        "passages",
     )
-    passages = stored(passages.withColumn("print", simhash("hashes")), "passages")
     prints = items.withColumn("item_print", simhash("hashes"))
 
     near = (

@@ -9,7 +9,8 @@ their full sets.
 Buckets are never expanded into all their pairs.  Equal sets first collapse
 into one class.  In a bucket, every class is compared with the smallest one;
 after those links have been joined into components, only members outside the
-bucket's largest component still need comparing with the rest.  Two classes of
+bucket's largest component still need comparing with the rest, by longer
+sketches first.  Two classes of
 a bucket that remain uncompared are therefore already in one component.
 """
 
@@ -31,13 +32,17 @@ BANDS, ROWS = 32, 5
 MINIMA = BANDS * ROWS
 LOW_BITS = 4
 FIELDS = 64 // LOW_BITS
-# Sets at the threshold of 0.8 share 130 of 160 fields on average; a share this
-# low is more than six standard deviations away.
-SHARE_SLACK = 0.2
+# Longer sketches, for the few sets of which many pairs must be told apart.
+FINE_MINIMA = 512
+# Estimates this far below the threshold of 0.8 are over five standard
+# deviations away, for short and for long sketches.
+SLACK = {MINIMA: 0.2, FINE_MINIMA: 0.1}
+# Wanted documents are first sought by a hash of their id with so many values.
+ID_SLOTS = 1 << 20
 
 _rng = np.random.default_rng(20)
-_FLIPS = _rng.integers(0, 1 << 32, MINIMA, dtype=np.uint32)[:, None]
-_FACTORS = (_rng.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1))[:, None]
+_FLIPS = _rng.integers(0, 1 << 32, FINE_MINIMA, dtype=np.uint32)[:, None]
+_FACTORS = (_rng.integers(0, 1 << 32, FINE_MINIMA, dtype=np.uint32) | np.uint32(1))[:, None]
 
 _SKETCH = "id long, n_shingles int, set_key binary, fields array<long>, bands array<long>"
 
@@ -47,12 +52,12 @@ def ascii_lower(text: bytes | None) -> bytes | None:
     return text.lower() if text is not None else None
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The least value of a shingle set under each of the hash permutations."""
+def minima(shingles: np.ndarray, n: int = MINIMA) -> np.ndarray:
+    """The least value of a shingle set under each of ``n`` hash permutations."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    out = np.full(MINIMA, 0xFFFFFFFF, dtype=np.uint32)
+    out = np.full(n, 0xFFFFFFFF, dtype=np.uint32)
     for lo in range(0, len(values), 2048):
-        np.minimum(out, ((values[lo : lo + 2048] ^ _FLIPS) * _FACTORS).min(axis=1), out=out)
+        np.minimum(out, ((values[lo : lo + 2048] ^ _FLIPS[:n]) * _FACTORS[:n]).min(axis=1), out=out)
     return out
 
 
@@ -100,15 +105,19 @@ def _sketches(size: int):
     return run
 
 
-def _full_sets(size: int):
+def _sets(size: int, fine: bool):
+    """The full shingle set of each text, or with ``fine`` its long sketch."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = binary_column(batch.column(1))
             for lo, hi in text_slices(texts):
-                sets = [s.tobytes() for s in shingle_sets([ascii_lower(t) for t in texts[lo:hi]], size)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array(sets, pa.binary())], names=["id", "shingles"]
-                )
+                sets = shingle_sets([ascii_lower(t) for t in texts[lo:hi]], size)
+                if fine:
+                    found = pa.array([low_bit_fields(minima(s, FINE_MINIMA)) for s in sets], pa.list_(pa.int64()))
+                else:
+                    found = pa.array([s.tobytes() for s in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), found], names=["id", "found"])
 
     return run
 
@@ -128,17 +137,28 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def estimated_similarity(fields_a: str, fields_b: str) -> Column:
+def estimated_similarity(fields_a: str, fields_b: str, n: int = MINIMA) -> Column:
     """Similarity of two packed sketches, corrected for fields that are equal by chance."""
     ones = int("1" * FIELDS, 16)
     differing = F.lit(0)
-    for k in range(MINIMA // FIELDS):
+    for k in range(n // FIELDS):
         x = F.col(fields_a)[k].bitwiseXOR(F.col(fields_b)[k])
         x = x.bitwiseOR(F.shiftright(x, 1))
         x = x.bitwiseOR(F.shiftright(x, 2))
         differing = differing + F.bit_count(x.bitwiseAND(F.lit(ones)))
     chance = 2.0**-LOW_BITS
-    return (1 - differing / F.lit(float(MINIMA)) - chance) / (1 - chance)
+    return (1 - differing / F.lit(float(n)) - chance) / (1 - chance)
+
+
+def _only(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ids are ``wanted``, and a few others.
+
+    A hash of the id has at most ``ID_SLOTS`` values, so the wanted ones are
+    sent to the texts, however many ids there are, and no text is shuffled.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS)).cast("int")
+    slots = wanted.select(slot.alias("slot")).distinct()
+    return texts.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").select("id", "text")
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -147,15 +167,12 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: in
     likely = stored(
         pairs.join(fields.toDF("a", "fields_a"), "a")
         .join(fields.toDF("b", "fields_b"), "b")
-        .where(estimated_similarity("fields_a", "fields_b") >= percent / 100 - SHARE_SLACK)
+        .where(estimated_similarity("fields_a", "fields_b") >= percent / 100 - SLACK[MINIMA])
         .select("a", "b"),
         "likely_pairs",
     )
-    wanted = likely.select("a").union(likely.select("b")).distinct().toDF("id")
-    sets = stored(
-        texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets(size), "id long, shingles binary"),
-        "shingle_sets",
-    )
+    wanted = likely.select("a").union(likely.select("b")).toDF("id")
+    sets = stored(_only(texts, wanted).mapInArrow(_sets(size, False), "id long, found binary"), "shingle_sets")
     return (
         likely.join(sets.toDF("b", "set_b"), "b")
         .join(sets.toDF("a", "set_a"), "a")
@@ -209,11 +226,21 @@ def near_duplicates(
         .select("band", F.col("top.component").alias("main"))
     )
     open_bands = stored(placed.join(largest, "band"), "open_bands")
-    outside = open_bands.where("component <> main").select("band", F.col("id").alias("x"), F.col("component").alias("cx"))
+    fine = _only(texts, open_bands).mapInArrow(_sets(shingle_words, True), "id long, fields array<long>")
+    detail = stored(fine.join(sketches.select("id", "bands"), "id").dropDuplicates(["id"]), "long_sketches")
+    rows = open_bands.join(detail, "id")
+    outside = rows.where("component <> main").select(
+        "band", *(F.col(c).alias(f"{c}_x") for c in ("id", "component", "fields", "bands"))
+    )
+    # A pair is taken from the first band that both share, and only once.
+    shared_first = F.array_position(F.zip_with("bands_x", "bands", lambda x, y: x == y), True)
     rest = (
-        outside.join(open_bands, "band")
-        .where("cx <> component")
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
+        outside.join(rows, "band")
+        .where(F.col("component_x") != F.col("component"))
+        .where((F.col("component") == F.col("main")) | (F.col("id_x") < F.col("id")))
+        .where(estimated_similarity("fields_x", "fields", FINE_MINIMA) >= percent / 100 - SLACK[FINE_MINIMA])
+        .where(F.get("bands", shared_first.cast("int") - 1) == F.col("band"))
+        .select(F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b"))
         .distinct()
     )
     more = _confirmed(rest, sketches, texts, shingle_words, percent)

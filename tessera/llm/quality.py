@@ -162,7 +162,7 @@ def train_quality_model(texts: list[str], labels: list[int], seed: int = 5, epoc
 
 
 def fit_quality_model(
-    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_rows: int = 6000
+    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_rows: int = 3000
 ) -> QualityModel:
     """Fit a model on at most ``max_rows`` labelled rows, which are collected for it."""
     return train_quality_model(*labelled_sample(labelled, id_col, text_col, label_col, max_rows))

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 LISTS = 32
 PROBES = 24
 BLOCK_DIMENSIONS = 16
-# A candidate is dropped if it would take a remainder of more than this many
-# standard deviations to bring it among the best.
-DOUBT = 3.0
+# A candidate is dropped if its other dimensions would have to differ by more
+# than this many standard deviations to bring it among the best.
+DOUBT = 2.5
 SAMPLE_ROWS = 20_000
 LIST_ROWS, QUERY_ROWS = 50_000, 5_000
 
@@ -59,8 +59,8 @@ def train_index(sample: np.ndarray, lists: int = LISTS, rounds: int = 10, seed:
 def scan(query: np.ndarray, vectors: np.ndarray, tails: np.ndarray, k: int) -> np.ndarray:
     """Rows of ``vectors`` that may be among the ``k`` with the largest inner product with ``query``.
 
-    ``tails`` holds the length of what is left of each vector after each block
-    of dimensions.
+    ``tails`` holds the length of each vector and of what is left of it after
+    each block of dimensions.
     """
     alive = np.arange(len(vectors))
     sums = np.zeros(len(vectors))
@@ -71,10 +71,16 @@ def scan(query: np.ndarray, vectors: np.ndarray, tails: np.ndarray, k: int) -> n
         if left <= 0 or len(alive) <= k:
             continue
         # The k that lead so far set the bar with their full products.
-        lead = alive[np.argpartition(-sums, k - 1)[:k]]
-        bar = (vectors[lead] @ query).min()
-        spread = tails[alive, b] * np.linalg.norm(query[hi:]) / np.sqrt(left)
-        keep = sums + DOUBT * spread + 1e-9 >= bar
+        lead = np.argpartition(-sums, k - 1)[:k]
+        bar = (vectors[alive[lead]] @ query).min()
+        rest = tails[alive, b + 1]
+        seen = np.sqrt(np.maximum(tails[alive, 0] ** 2 - rest**2, 0)) * np.linalg.norm(query[:hi])
+        # After a random rotation, the angle in the dimensions seen foretells that in the others.
+        cosine = np.clip(sums / np.maximum(seen, 1e-300), -1, 1)
+        doubt = DOUBT * np.sqrt((1 - cosine**2) * (1 / hi + 1 / left))
+        most = sums + rest * np.linalg.norm(query[hi:]) * np.minimum(cosine + doubt, 1)
+        keep = most >= bar - 1e-9 * abs(bar)
+        keep[lead] = True
         alive, sums = alive[keep], sums[keep]
     return alive
 
@@ -88,8 +94,7 @@ def _search(k: int, rotation: np.ndarray):
         ids = rows["vec_id"].to_numpy()
         turned = given @ rotation
         squares = np.cumsum((turned**2)[:, ::-1], axis=1)[:, ::-1]
-        ends = range(BLOCK_DIMENSIONS, turned.shape[1], BLOCK_DIMENSIONS)
-        tails = np.sqrt(np.stack([squares[:, e] for e in ends], axis=1)) if len(ends) else squares[:, :0]
+        tails = np.sqrt(squares[:, ::BLOCK_DIMENSIONS])
         parts = []
         for query_id, query in zip(queries["query_id"].to_numpy(), wanted):
             # One more than asked for, since the query may find itself.

@@ -65,6 +65,14 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(_col(num), _col(den))
 
 
+def plain_mean(c: Column | str) -> Column:
+    """The mean as an aggregate; of equal values it is that value, without rounding.
+
+    A price that never moves thus has equal means in months of any length.
+    """
+    return F.when(F.min(_col(c)) == F.max(_col(c)), F.min(_col(c))).otherwise(F.avg(_col(c)))
+
+
 def relative_change(cur: Column | str, prev: Column | str) -> Column:
     """Fractional change ``(cur - prev) / prev``; null when ``prev`` is 0 or missing."""
     cur, prev = _col(cur), _col(prev)
@@ -75,6 +83,6 @@ def fixed6(c: Column | str) -> Column:
     """Fixed-point text with exactly six decimals, rounded half away from zero.
 
     Java's formatter rounds the shortest decimal form of the double half up on
-    its magnitude, so ``-0.0000004`` gives ``-0.000000``.
+    its magnitude, so ``-0.0000004`` gives ``-0.000000``.  Null stays null.
     """
-    return F.format_string("%.6f", _col(c))
+    return F.when(_col(c).isNotNull(), F.format_string("%.6f", _col(c)))

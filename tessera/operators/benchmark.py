@@ -2,7 +2,7 @@
 
 A benchmark has one value per month and series, so its size is bounded by the
 calendar, not by the price panel; jobs still check its size before
-broadcasting it (see :mod:`tessera.operators.joins`).
+broadcasting it.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ def benchmark_per_month(index: DataFrame) -> DataFrame:
 def require_base(monthly: DataFrame, base_month: str = BASE_MONTH, keys: tuple[str, ...] = ()) -> DataFrame:
     """The base month's value per key, failing the job when a key lacks a usable one.
 
-    ``monthly`` has ``*keys, month (date), value``.  The check is a column
-    expression evaluated on the executors with ``raise_error``: an absent,
+    ``monthly`` has ``*keys, month (date), value``.  The check is a filter
+    with ``raise_error``, which runs even if nobody reads the value: an absent,
     null or zero base stops the job instead of silently emptying every result
     rebased on it.  With no keys the result has exactly one row, built with a
     global aggregate, so an absent month still produces a row to check.
@@ -62,11 +62,11 @@ def require_base(monthly: DataFrame, base_month: str = BASE_MONTH, keys: tuple[s
         bases = monthly.groupBy(*keys).agg(F.max(at_base).alias("base_value"))
     else:
         bases = monthly.agg(F.max(at_base).alias("base_value"))
-    checked = F.when(
+    usable = F.when(
         F.col("base_value").isNull() | (F.col("base_value") == 0),
-        F.raise_error(F.lit(f"base month {base_month} has no usable value")),
-    ).otherwise(F.col("base_value"))
-    return bases.select(*keys, checked.cast("double").alias("base_value"))
+        F.raise_error(F.lit(f"base month {base_month} has no usable value")).cast("boolean"),
+    ).otherwise(F.lit(True))
+    return bases.where(usable).select(*keys, F.col("base_value").cast("double").alias("base_value"))
 
 
 def lookup_base_value(index: DataFrame, code: str = ADJUSTED_CODE, base_month: str = BASE_MONTH) -> DataFrame:
@@ -76,9 +76,12 @@ def lookup_base_value(index: DataFrame, code: str = ADJUSTED_CODE, base_month: s
 
 
 def rebase_monthly(monthly: DataFrame, base_month: str = BASE_MONTH, level: float = 100.0,
-                   keys: tuple[str, ...] = ()) -> DataFrame:
-    """Attach ``rebased = value / base value x level`` to monthly rows; fails on a bad base."""
-    base = require_base(monthly, base_month, keys)
+                   keys: tuple[str, ...] = (), expected: DataFrame | None = None) -> DataFrame:
+    """Attach ``rebased = value / base value x level`` to monthly rows; fails on a bad base.
+
+    ``expected`` names keys that must have a base even if they have no monthly row.
+    """
+    base = require_base(monthly if expected is None else expected.join(monthly, list(keys), "left"), base_month, keys)
     joined = monthly.join(F.broadcast(base), list(keys), "inner") if keys else monthly.crossJoin(F.broadcast(base))
     return joined.withColumn("rebased", safe_ratio("value", "base_value") * F.lit(level)).drop("base_value")
 
@@ -90,7 +93,9 @@ def rebase_index(index: DataFrame, base_month: str = BASE_MONTH, level: float =
     is what gets broadcast.
     """
     monthly = monthly_values(index)
-    rebased = rebase_monthly(monthly, base_month, level, keys=("series_code",))
+    rebased = rebase_monthly(
+        monthly, base_month, level, keys=("series_code",), expected=index.select("series_code").distinct()
+    )
     return rebased.select(
         "series_code", month_text("month").alias("month"), "value", F.col("rebased").alias("rebased_index")
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import month_text
 from tessera.functions.numbers import relative_change
-from tessera.operators.joins import small_side
 
 
 def _keys(series_col: str | tuple[str, ...]) -> tuple[str, ...]:
@@ -59,10 +58,10 @@ def join_benchmark_month(monthly: DataFrame, bench: DataFrame) -> DataFrame:
 
     ``bench`` has one row per month (``month, value``), plus any key columns
     such as ``series_code`` to pair every panel row with several benchmark
-    series at once.  It is broadcast after a size check, so the panel side is
-    never shuffled for this join.
+    series at once.  Spark sends a small one to all tasks by its own size
+    estimate, and the panel side is then not shuffled for this join.
     """
-    b = small_side(bench.withColumnRenamed("value", "bench"))
+    b = bench.withColumnRenamed("value", "bench")
     return monthly.join(b, "month", "inner")
 
 
@@ -90,10 +89,9 @@ def join_benchmark_endpoints(steps: DataFrame, bench: DataFrame) -> DataFrame:
     """Steps between observed months with the benchmark at both ends.
 
     ``steps`` has ``month`` and ``prev_month`` (dates); a step whose month or
-    previous month lacks a benchmark value is dropped.  Both lookups hit the
-    same broadcast month table.
+    previous month lacks a benchmark value is dropped.
     """
-    b = small_side(bench.select("month", "value"))
+    b = bench.select("month", "value")
     prev_b = b.select(F.col("month").alias("prev_month"), F.col("value").alias("prev_value"))
     return (
         steps.where(F.col("prev_month").isNotNull())

@@ -141,3 +141,29 @@ def summary(stats: DataFrame, min_pairs: int = 100, cut: float = 0.2) -> DataFra
             F.count(F.when(defined, F.lit(1))).cast("double"),
         ).alias("weak_share"),
     )
+
+
+def rolling_correlation(pairs: DataFrame, window_months: int = 60, min_pairs: int = 12) -> DataFrame:
+    """Correlation of ``x`` and ``y`` per ticker over the calendar months up to each pair's month.
+
+    ``pairs`` has ``ticker, month (date), x, y`` without nulls.  A window that
+    would begin before the ticker's first pair, or that holds fewer than
+    ``min_pairs`` pairs, gives no row.  r is null where x or y doesn't vary.
+    Output: ``ticker, month (date), n_pairs, pearson_correlation``.
+    """
+    months = pairs.withColumn("_m", F.year("month") * 12 + F.month("month"))
+    ticker = Window.partitionBy("ticker")
+    span = ticker.orderBy("_m").rangeBetween(1 - window_months, 0)
+    flat = [F.min(c).over(span) == F.max(c).over(span) for c in ("x", "y")]
+    spread = F.sqrt(F.var_pop("x").over(span) * F.var_pop("y").over(span))
+    return (
+        months.select(
+            "ticker",
+            "month",
+            (F.col("_m") - window_months + 1 >= F.min("_m").over(ticker)).alias("_full"),
+            F.count("*").over(span).alias("n_pairs"),
+            F.when(~flat[0] & ~flat[1], F.try_divide(F.covar_pop("x", "y").over(span), spread)).alias("pearson_correlation"),
+        )
+        .where(F.col("_full") & (F.col("n_pairs") >= min_pairs))
+        .drop("_full")
+    )

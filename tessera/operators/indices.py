@@ -29,9 +29,9 @@ def cumulative_growth(monthly_avg: DataFrame) -> DataFrame:
     make the index meaningless, so the job fails on one.
     """
     m = F.lit(1.0) + F.col("avg_return") / F.lit(100.0)
-    checked = F.when(m <= 0, F.raise_error(F.lit("a monthly multiplier is not positive"))).otherwise(m)
+    positive = F.when(m <= 0, F.raise_error(F.lit("a monthly multiplier is not positive")).cast("boolean"))
     upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_m = monthly_avg.select("*", checked.alias("multiplier"))
+    with_m = monthly_avg.where(F.coalesce(positive, F.lit(True))).select("*", m.alias("multiplier"))
     return with_m.select("*", F.product("multiplier").over(upto).alias("cum_growth"))
 
 

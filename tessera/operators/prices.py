@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import day_of, month_start, month_text
-from tessera.functions.numbers import is_finite
+from tessera.functions.numbers import is_finite, plain_mean
 
 PRICE_TABLE_COLUMNS = ("ticker", "trade_date", "adj_close", "close", "high", "low", "open", "volume")
 
@@ -40,7 +40,7 @@ def monthly_mean_by_start(prices: DataFrame, price_col: str = "close") -> DataFr
     return (
         usable_closes(prices, price_col)
         .groupBy("ticker", "month")
-        .agg(F.avg("price").alias("avg_price"))
+        .agg(plain_mean("price").alias("avg_price"))
     )
 
 
@@ -183,3 +183,23 @@ def panel_breadth(prices: DataFrame, lg_config_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("ticker", lg_config_k)).alias("n_tickers"),
         F.count(F.lit(1)).alias("n_rows"),
     ).select(month_text("month").alias("month"), "n_tickers", "n_rows")
+
+
+def monthly_volume_profile(prices: DataFrame) -> DataFrame:
+    """Traded volume per ticker and month, and the share of days without trade.
+
+    Rows of one ticker with the same time are repeats or corrections of one
+    record and count once, with the highest volume.  A day whose volumes are
+    all null is missing and not a day without trade.
+    """
+    records = (
+        prices.where("trade_date is not null and volume is not null")
+        .groupBy("ticker", "trade_date")
+        .agg(F.max("volume").alias("volume"))
+    )
+    days = records.groupBy("ticker", day_of("trade_date").alias("day")).agg(F.sum("volume").alias("volume"))
+    return days.groupBy("ticker", month_text("day").alias("month")).agg(
+        F.sum("volume").alias("total_volume"),
+        F.count("*").alias("n_days"),
+        (F.count_if(F.col("volume") == 0) / F.count("*")).alias("zero_volume_share"),
+    )

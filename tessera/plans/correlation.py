@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import month_from_text
+from tessera.functions.numbers import plain_mean
 from tessera.operators import benchmark as bm
 from tessera.operators import changes as ch
 from tessera.operators import correlation as corr
-from tessera.operators.joins import is_small
 from tessera.operators.prices import monthly_mean_by_start
 from tessera.plans import sql_fragments as sq
 from tessera.sources import price_files as pf
@@ -74,7 +74,7 @@ def lag_first(monthly: DataFrame, bench: DataFrame, min_pairs: int = MIN_PAIRS,
 def lines_monthly_mean(prices: DataFrame, series_col: str = "ticker", value_col: str = "close") -> DataFrame:
     """Mean value per series and ``yyyy-MM`` month text: ``ticker, month (date), avg_price``."""
     return prices.groupBy(F.col(series_col).alias("ticker"), month_from_text("month").alias("month")).agg(
-        F.avg(value_col).alias("avg_price")
+        plain_mean(value_col).alias("avg_price")
     )
 
 
@@ -90,7 +90,7 @@ def _stored(spark: SparkSession, result: DataFrame) -> DataFrame:
 
 
 def _require_rows(df: DataFrame, what: str) -> DataFrame:
-    if is_small(df, 0):
+    if df.isEmpty():
         raise FileNotFoundError(f"{what} is missing or has no usable line")
     return df
 
@@ -132,6 +132,15 @@ def correlation_by_benchmark_series(spark: SparkSession, data_dir: str, min_pair
     return join_first(monthly, bench, min_pairs, keys=("series_code", "ticker"))
 
 
+def correlation_window_stability(spark: SparkSession, data_dir: str, code: str = DEFAULT_CODE,
+                                 window_months: int = 60, min_pairs: int = MIN_PAIRS) -> DataFrame:
+    """Join-first correlation of every ticker over rolling windows, to see whether its link is stable."""
+    from tessera.functions.dates import month_text
+
+    pairs = ch.complete_pairs(_join_first_changes(spark, data_dir, code))
+    return corr.rolling_correlation(pairs, window_months, min_pairs).withColumn("month", month_text("month"))
+
+
 def raw_file_correlation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          benchmark_file: str = BENCHMARK_FILE, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """The lag-first job from raw landing files to ``ticker TAB n TAB r`` text.
@@ -394,7 +403,7 @@ bench AS (
 RAW_FILE_CORRELATION_SQL = f"""WITH {sq.positional_rules_cte()},
 {_RAW_BENCH},
 monthly AS (
-  SELECT ticker, CAST(strptime(substr(first, 1, 7) || '-01', '%Y-%m-%d') AS DATE) AS month, avg(close) AS m
+  SELECT ticker, CAST(strptime(substr(first, 1, 7) || '-01', '%Y-%m-%d') AS DATE) AS month, CASE WHEN min(close) = max(close) THEN min(close) ELSE avg(close) END AS m
   FROM judged WHERE reason IS NULL GROUP BY 1, 2),
 {sq.lag_first_ctes()}
 SELECT * FROM lag_first"""
@@ -420,7 +429,7 @@ bench AS (
            row_number() OVER (PARTITION BY date_trunc('month', day) ORDER BY day DESC, value DESC) AS rn
     FROM kept WHERE kind = 'benchmark') WHERE rn = 1),
 monthly AS (
-  SELECT series AS ticker, CAST(date_trunc('month', day) AS DATE) AS month, avg(value) AS m
+  SELECT series AS ticker, CAST(date_trunc('month', day) AS DATE) AS month, CASE WHEN min(value) = max(value) THEN min(value) ELSE avg(value) END AS m
   FROM kept WHERE kind = 'price' GROUP BY 1, 2),
 {sq.lag_first_ctes()}
 SELECT * FROM lag_first"""

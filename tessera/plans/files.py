@@ -19,7 +19,6 @@ from tessera.sources import sinks
 from tessera.sources import tables
 from tessera.sources.lines import lines_except_file, lines_of_file, lines_with_prefix
 from tessera.sources.workspace import work_dir
-from tessera.operators.joins import is_small
 from tessera.streaming.upsert import read_table_or_none, upsert_partitions
 
 BENCHMARK_FILE = "RHPI_NSA.csv"
@@ -200,7 +199,7 @@ def upsert_revisions(rows: DataFrame, table: str) -> None:
             .where(F.col("_stored").isNull() | (rank > F.col("_stored")))
             .drop("_stored")
         )
-        if is_small(incoming, 0):
+        if incoming.isEmpty():
             return
     upsert_partitions(incoming, table, keys, "month", merge=lambda kept, new: merge_revisions(kept, new))
 
@@ -224,7 +223,7 @@ def _folder_key(data_dir: str) -> str:
 # ---- stages and sinks --------------------------------------------------------
 
 
-def sink_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = True) -> DataFrame:
+def sink_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False) -> DataFrame:
     """Write the trimmed returns as CSV with a header and return the rows read back."""
     from tessera.plans import index
 

@@ -32,7 +32,7 @@ from tessera.sources import price_files as pf
 from tessera.sources import sinks
 from tessera.sources import tables
 from tessera.sources.lines import lines_except_file
-from tessera.sources.workspace import work_dir
+from tessera.sources.workspace import checkpoint_root, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -202,13 +202,16 @@ def index_from_price_files(spark: SparkSession, data_dir: str, out_dir: str | No
     ).where(is_finite("price") & (F.col("price") > 0))
     returns = trimmed(series_returns(valid))
     root = out_dir or work_dir(spark, "index_from_price_files")
+    bench = benchmark_rebased(tables.home_price_index(spark, data_dir), code, base_month)
+    # Both base months are checked before anything is written.
+    checkpoint_root(spark)
+    index = index_from_returns(returns, base_month).checkpoint()
+    bench.count()
     sinks.write_csv(_returns_rows(returns).orderBy("month"), f"{root}/returns", single_file=True)
-    index = index_from_returns(returns, base_month)
     index_rows = _write_and_read(spark, _index_rows(index), f"{root}/index", INDEX_SCHEMA)
     index_back = index_rows.select(
         F.to_date("month", "yyyy-MM").alias("month"), "stock_index"
     )
-    bench = benchmark_rebased(tables.home_price_index(spark, data_dir), code, base_month)
     return _write_and_read(spark, _comparison_rows(compare(index_back, bench)), f"{root}/comparison", COMPARISON_SCHEMA)
 
 

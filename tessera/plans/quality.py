@@ -15,6 +15,11 @@ def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.monthly_mean(tables.daily_prices(spark, data_dir))
 
 
+def monthly_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly traded volume and share of days without trade per ticker."""
+    return px.monthly_volume_profile(tables.daily_prices(spark, data_dir))
+
+
 def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated price row with its month as text and as the month's first day."""
     return px.month_key(tables.daily_prices(spark, data_dir))

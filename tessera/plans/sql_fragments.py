@@ -71,7 +71,7 @@ def bench_months(code: str | None = "RHPI_NSA", name: str = "bench") -> str:
 
 
 MONTHLY_CTE = """monthly AS (
-  SELECT ticker, CAST(date_trunc('month', trade_date) AS DATE) AS month, avg(close) AS m
+  SELECT ticker, CAST(date_trunc('month', trade_date) AS DATE) AS month, CASE WHEN min(close) = max(close) THEN min(close) ELSE avg(close) END AS m
   FROM daily_prices WHERE trade_date IS NOT NULL AND isfinite(close)
   GROUP BY 1, 2)"""
 

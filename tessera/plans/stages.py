@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import benchmark as bm
-from tessera.operators.joins import is_small
 from tessera.sources import sinks
 from tessera.sources import tables
 from tessera.sources.workspace import work_dir
@@ -26,14 +25,14 @@ from tessera.sources.workspace import work_dir
 MONTHLY_STOCKS_SQL = """
 SELECT ticker,
        date_format(trade_date, 'yyyy-MM') AS month,
-       avg(close) AS monthly_avg_close
+       CASE WHEN min(close) = max(close) THEN min(close) ELSE avg(close) END AS monthly_avg_close
 FROM {prices}
 WHERE trade_date IS NOT NULL AND close IS NOT NULL AND abs(close) < double('inf')
 GROUP BY ticker, date_format(trade_date, 'yyyy-MM')
 """
 
 JOINED_DATA_SQL = """
-SELECT /*+ {hint} */ m.ticker, m.month, m.monthly_avg_close, b.value AS housing_index
+SELECT m.ticker, m.month, m.monthly_avg_close, b.value AS housing_index
 FROM {db}.monthly_stocks m
 JOIN {bench} b ON m.month = b.month
 """
@@ -77,11 +76,10 @@ def sql_correlation_stages(spark: SparkSession, data_dir: str, code: str = bm.DE
     tables.daily_prices(spark, data_dir).createOrReplaceTempView(prices_view)
     bench = bm.benchmark_per_month(tables.home_price_index(spark, data_dir))
     bench.where(bench.series_code == code).select("month", "value").createOrReplaceTempView(bench_view)
-    hint = "BROADCAST(b)" if is_small(spark.table(bench_view)) else "MERGE(m, b)"
 
     stages = (
         ("monthly_stocks", MONTHLY_STOCKS_SQL.format(prices=prices_view)),
-        ("joined_data", JOINED_DATA_SQL.format(db=database, bench=bench_view, hint=hint)),
+        ("joined_data", JOINED_DATA_SQL.format(db=database, bench=bench_view)),
         ("feature_engineered_data", FEATURE_ENGINEERED_SQL.format(db=database)),
         ("final_correlation", FINAL_CORRELATION_SQL.format(db=database, min_pairs=int(min_pairs))),
     )

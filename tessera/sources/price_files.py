@@ -30,7 +30,6 @@ from tessera.functions.text import (
     strip_ws,
     trimmed_fields,
 )
-from tessera.operators.joins import small_side
 
 # Header names of a per-asset price file and the column each one fills.
 HEADER_COLUMNS = (
@@ -185,7 +184,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def _by_header(lines: DataFrame) -> DataFrame:
     """Later lines of each file joined to their header positions, fields trimmed."""
-    headers = small_side(file_headers(lines))
+    headers = file_headers(lines)
     body = lines.where(F.col("line_no") > 1).select(
         "file_path", "file_modified", "line_no", strip_ws("line").alias("_text")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.dates import month_from_text, month_start, month_text
-from tessera.functions.numbers import is_finite, safe_ratio
+from tessera.functions.numbers import is_finite, plain_mean, safe_ratio
 from tessera.operators import benchmark as bm
 from tessera.operators.prices import PRICE_TABLE_COLUMNS
 from tessera.plans.correlation import lag_first
@@ -121,7 +121,7 @@ def monthly_mean_stream(spark: SparkSession, prices: DataFrame, table: str, chec
     """
     usable = prices.where(F.col("trade_date").isNotNull() & is_finite("close"))
     means = usable.groupBy("ticker", month_text("trade_date").alias("month")).agg(
-        F.avg("close").alias("monthly_avg_close")
+        plain_mean("close").alias("monthly_avg_close")
     )
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
@@ -163,7 +163,9 @@ def correlations_from_state(state: DataFrame, min_pairs: int = 12) -> DataFrame:
     prices = state.where(F.col("kind") == "price").select(
         F.col("series").alias("ticker"),
         month_from_text("month").alias("month"),
-        safe_ratio("value_sum", "value_count").alias("avg_price"),
+        F.when(F.col("value_min") == F.col("value_max"), F.col("value_min"))
+        .otherwise(safe_ratio("value_sum", "value_count"))
+        .alias("avg_price"),
     )
     bench = state.where(F.col("kind") == "benchmark").select(
         month_from_text("month").alias("month"), F.col("latest.value").alias("value")
@@ -193,6 +195,8 @@ def correlation_refresh_stream(spark: SparkSession, lines: DataFrame, root: str,
     monthly = prices.unionByName(bench).groupBy(*MONTHLY_STATE_KEYS).agg(
         F.sum("value").alias("value_sum"),
         F.count("value").alias("value_count"),
+        F.min("value").alias("value_min"),
+        F.max("value").alias("value_max"),
         F.max(F.struct(F.col("day"), F.col("value"))).alias("latest"),
     )
     state_path, result_path = f"{root}/monthly_state", f"{root}/correlations"
@@ -212,32 +216,32 @@ def correlation_refresh_stream(spark: SparkSession, lines: DataFrame, root: str,
 
 
 def month_end_finalize_stream(spark: SparkSession, prices: DataFrame, sink: str, checkpoint: str,
-                              delay: str = "0 seconds", available_now: bool = True,
+                              delay: str = "1 day", available_now: bool = True,
                               processing_time: str | None = None) -> StreamingQuery:
-    """Emit each ticker's month-end adjusted close once event time has passed the month.
-
-    The event time of a row is the end of its month (the first instant of the
-    next month).  The watermark trails the latest month end seen by
-    ``delay``; a ticker-month is final, and appended to the Parquet sink, when
-    the watermark passes its month end, and rows for a month already behind
-    the watermark are dropped.  The state per ticker-month is one
-    ``(day, price)`` pair: the latest day, ties by the highest price.
+    """Emit each ticker's month-end adjusted close once a later month has begun.
+
+    The event time of a row is the start of its month.  The watermark trails
+    the latest month by ``delay``; with less than a month, the latest month
+    stays open and all earlier ones are final.  A final ticker-month is
+    appended to the Parquet sink once, by the batch after the one that brought
+    a later month, and rows that arrive for it after that are dropped.  Rows without a usable price still show that time has passed.  The
+    state per ticker-month is one ``(day, price)`` pair: the latest day, ties
+    by the highest price.
     """
-    valid = prices.where(
-        F.col("trade_date").isNotNull() & is_finite("adj_close") & (F.col("adj_close") > 0)
-    ).select(
+    usable = is_finite("adj_close") & (F.col("adj_close") > 0)
+    dated = prices.where(F.col("trade_date").isNotNull()).select(
         "ticker",
-        F.to_date("trade_date").alias("day"),
-        F.col("adj_close").alias("price"),
-        F.to_timestamp(F.add_months(month_start("trade_date"), 1)).alias("month_end"),
+        F.when(usable, F.struct(F.to_date("trade_date").alias("day"), F.col("adj_close").alias("price"))).alias("quote"),
+        F.to_timestamp(month_start("trade_date")).alias("month_start"),
     )
     finals = (
-        valid.withWatermark("month_end", delay)
-        .groupBy("ticker", "month_end")
-        .agg(F.max(F.struct("day", "price")).alias("last"))
+        dated.withWatermark("month_start", delay)
+        .groupBy("ticker", "month_start")
+        .agg(F.max("quote").alias("last"))
+        .where("last is not null")
         .select(
             "ticker",
-            month_text(F.add_months(F.to_date("month_end"), -1)).alias("month"),
+            month_text("month_start").alias("month"),
             F.col("last.price").alias("price"),
             F.col("last.day").alias("last_day"),
         )

@@ -73,6 +73,7 @@ def test_month_end_finalize_drops_rows_behind_the_watermark(spark, tmp_out):
     batches = [
         [("A", dt.datetime(2000, 1, 28), 5.0, 5.0, 1.0, 1.0, 1.0, 1), ("A", dt.datetime(2000, 1, 31), 6.0, 6.0, 1.0, 1.0, 1.0, 1)],
         [("A", dt.datetime(2000, 2, 2), 7.0, 7.0, 1.0, 1.0, 1.0, 1)],
+        [("B", dt.datetime(2000, 2, 3), 4.0, 4.0, 1.0, 1.0, 1.0, 1)],
         [("A", dt.datetime(2000, 1, 31, 16), 9.0, 9.0, 1.0, 1.0, 1.0, 1), ("A", dt.datetime(2000, 3, 1), 8.0, 8.0, 1.0, 1.0, 1.0, 1)],
     ]
     for rows in batches:
@@ -81,7 +82,10 @@ def test_month_end_finalize_drops_rows_behind_the_watermark(spark, tmp_out):
         time.sleep(1.1)
     stream = jobs.table_stream(spark, landing, PRICE_TABLE_SCHEMA, max_files_per_trigger=1)
     jobs.month_end_finalize_stream(spark, stream, sink, ck).awaitTermination()
-    got = {r.month: (r.price, str(r.last_day)) for r in spark.read.parquet(sink).collect()}
-    # January was final once February arrived; the late January row is dropped
+    rows = spark.read.parquet(sink).collect()
+    got = {r.month: (r.price, str(r.last_day)) for r in rows if r.ticker == "A"}
+    # January is written with the batch after February's first; its late row then changes nothing,
+    # and March stays open
+    assert sorted((r.ticker, r.month) for r in rows) == [("A", "2000-01"), ("A", "2000-02"), ("B", "2000-02")]
     assert got["2000-01"] == (6.0, "2000-01-31")
     assert got["2000-02"] == (7.0, "2000-02-02")

@@ -9,9 +9,9 @@ their full sets.
 Buckets are never expanded into all their pairs.  Equal sets first collapse
 into one class.  In a bucket, every class is compared with the smallest one;
 after those links have been joined into components, only members outside the
-bucket's largest component still need comparing with the rest, by longer
-sketches first.  Two classes of
-a bucket that remain uncompared are therefore already in one component.
+bucket's largest component still need comparing with the rest.  That happens in
+blocks of whole sets, which give links and no other pairs.  Two classes of a
+bucket that remain uncompared are therefore already in one component.
 """
 
 from __future__ import annotations
@@ -32,17 +32,17 @@ BANDS, ROWS = 32, 5
 MINIMA = BANDS * ROWS
 LOW_BITS = 4
 FIELDS = 64 // LOW_BITS
-# Longer sketches, for the few sets of which many pairs must be told apart.
-FINE_MINIMA = 512
 # Estimates this far below the threshold of 0.8 are over five standard
-# deviations away, for short and for long sketches.
-SLACK = {MINIMA: 0.2, FINE_MINIMA: 0.1}
+# deviations away.
+SLACK = 0.2
+# Shingles on either side of a block of sets that are compared with each other.
+BLOCK_SHINGLES = 1 << 20
 # Wanted documents are first sought by a hash of their id with so many values.
 ID_SLOTS = 1 << 20
 
 _rng = np.random.default_rng(20)
-_FLIPS = _rng.integers(0, 1 << 32, FINE_MINIMA, dtype=np.uint32)[:, None]
-_FACTORS = (_rng.integers(0, 1 << 32, FINE_MINIMA, dtype=np.uint32) | np.uint32(1))[:, None]
+_FLIPS = _rng.integers(0, 1 << 32, MINIMA, dtype=np.uint32)[:, None]
+_FACTORS = (_rng.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1))[:, None]
 
 _SKETCH = "id long, n_shingles int, set_key binary, fields array<long>, bands array<long>"
 
@@ -52,12 +52,12 @@ def ascii_lower(text: bytes | None) -> bytes | None:
     return text.lower() if text is not None else None
 
 
-def minima(shingles: np.ndarray, n: int = MINIMA) -> np.ndarray:
-    """The least value of a shingle set under each of ``n`` hash permutations."""
+def minima(shingles: np.ndarray) -> np.ndarray:
+    """The least value of a shingle set under each of ``MINIMA`` hash permutations."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    out = np.full(n, 0xFFFFFFFF, dtype=np.uint32)
+    out = np.full(MINIMA, 0xFFFFFFFF, dtype=np.uint32)
     for lo in range(0, len(values), 2048):
-        np.minimum(out, ((values[lo : lo + 2048] ^ _FLIPS[:n]) * _FACTORS[:n]).min(axis=1), out=out)
+        np.minimum(out, ((values[lo : lo + 2048] ^ _FLIPS) * _FACTORS).min(axis=1), out=out)
     return out
 
 
@@ -105,18 +105,15 @@ def _sketches(size: int):
     return run
 
 
-def _sets(size: int, fine: bool):
-    """The full shingle set of each text, or with ``fine`` its long sketch."""
+def _sets(size: int):
+    """The full shingle set of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = binary_column(batch.column(1))
             for lo, hi in text_slices(texts):
                 sets = shingle_sets([ascii_lower(t) for t in texts[lo:hi]], size)
-                if fine:
-                    found = pa.array([low_bit_fields(minima(s, FINE_MINIMA)) for s in sets], pa.list_(pa.int64()))
-                else:
-                    found = pa.array([s.tobytes() for s in sets], pa.binary())
+                found = pa.array([s.tobytes() for s in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), found], names=["id", "found"])
 
     return run
@@ -137,17 +134,97 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def estimated_similarity(fields_a: str, fields_b: str, n: int = MINIMA) -> Column:
+def estimated_similarity(fields_a: str, fields_b: str) -> Column:
     """Similarity of two packed sketches, corrected for fields that are equal by chance."""
     ones = int("1" * FIELDS, 16)
     differing = F.lit(0)
-    for k in range(n // FIELDS):
+    for k in range(MINIMA // FIELDS):
         x = F.col(fields_a)[k].bitwiseXOR(F.col(fields_b)[k])
         x = x.bitwiseOR(F.shiftright(x, 1))
         x = x.bitwiseOR(F.shiftright(x, 2))
         differing = differing + F.bit_count(x.bitwiseAND(F.lit(ones)))
     chance = 2.0**-LOW_BITS
-    return (1 - differing / F.lit(float(n)) - chance) / (1 - chance)
+    return (1 - differing / F.lit(float(MINIMA)) - chance) / (1 - chance)
+
+
+def estimated_similarities(fields: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The same estimate between one packed sketch and each row of ``others``."""
+    x = fields ^ others
+    x |= x >> np.uint64(1)
+    x |= x >> np.uint64(2)
+    differing = np.bitwise_count(x & np.uint64(int("1" * FIELDS, 16))).sum(axis=1)
+    chance = 2.0**-LOW_BITS
+    return (1 - differing / MINIMA - chance) / (1 - chance)
+
+
+def _block_links(percent: int):
+    """Links from each asking set to the components of the other sets in its block.
+
+    One link per asking set and component is enough, so no more are returned.
+    """
+
+    def run(asking: pa.Table, others: pa.Table) -> pa.Table:
+        links = []
+        if asking.num_rows and others.num_rows:
+            ids, component, fields = _block_columns(others)
+            sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in others["found"]]
+            sizes = np.array([len(s) for s in sets])
+            starts = np.cumsum(sizes) - sizes
+            known, places = np.unique(np.concatenate(sets), return_inverse=True)
+            for a, own, sketch, found in zip(*_block_columns(asking), asking["found"]):
+                wanted = np.frombuffer(found.as_buffer(), dtype=np.uint64)
+                near = (component != own) & (estimated_similarities(sketch, fields) >= percent / 100 - SLACK)
+                near = np.flatnonzero(near & (np.minimum(sizes, len(wanted)) * 100 >= np.maximum(sizes, len(wanted)) * percent))
+                if not len(near):
+                    continue
+                marked = np.zeros(len(known), dtype=bool)
+                marked[np.searchsorted(known, np.intersect1d(known, wanted, assume_unique=True))] = True
+                firsts = np.cumsum(sizes[near]) - sizes[near]
+                rows = np.arange(sizes[near].sum()) + np.repeat(starts[near] - firsts, sizes[near])
+                common = np.add.reduceat(marked[places[rows]], firsts, dtype=np.int64)
+                linked = near[common * 100 >= (len(wanted) + sizes[near] - common) * percent]
+                links += [(a, ids[linked[k]]) for k in np.unique(component[linked], return_index=True)[1]]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _block_columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    fields = rows["fields"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    return rows["id"].to_numpy(), rows["component"].to_numpy(), fields.reshape(rows.num_rows, -1)
+
+
+def _links_across(open_rows: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links of rows outside the ``main`` component of their bucket with the bucket's other components.
+
+    ``open_rows`` has ``main``, ``id`` and ``component``.  All rows under one
+    ``main`` are compared with those outside it, in blocks of bounded size.
+    """
+    sets = _only(texts, open_rows).mapInArrow(_sets(size), "id long, found binary")
+    known = stored(sets.join(sketches.select("id", "n_shingles", "fields"), "id"), "open_sets")
+    asks = F.col("component") != F.col("main")
+    sized = open_rows.join(known.select("id", "n_shingles"), "id")
+
+    def blocks(n: Column) -> Column:
+        return F.greatest(F.ceil(F.sum(n) / BLOCK_SHINGLES), F.lit(1)).cast("int")
+
+    parts = sized.groupBy("main").agg(
+        blocks(F.col("n_shingles")).alias("parts"), blocks(F.when(asks, F.col("n_shingles"))).alias("ask_parts")
+    )
+    rows = open_rows.join(parts, "main").join(known, "id")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own part, once for every part of the other side."""
+        cells = side.withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        )
+        names = ["main", "parts", "ask_parts", "id", "component", "fields", "found"]
+        # New columns, or Spark could not tell those of the two sides apart.
+        return cells.select(names).toDF(*names).groupBy("main", "parts", "ask_parts")
+
+    asking = dealt(rows.where(asks), "ask_parts", "parts")
+    return asking.cogroup(dealt(rows, "parts", "ask_parts")).applyInArrow(_block_links(percent), "a long, b long")
 
 
 def _only(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -167,12 +244,12 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, size: in
     likely = stored(
         pairs.join(fields.toDF("a", "fields_a"), "a")
         .join(fields.toDF("b", "fields_b"), "b")
-        .where(estimated_similarity("fields_a", "fields_b") >= percent / 100 - SLACK[MINIMA])
+        .where(estimated_similarity("fields_a", "fields_b") >= percent / 100 - SLACK)
         .select("a", "b"),
         "likely_pairs",
     )
     wanted = likely.select("a").union(likely.select("b")).toDF("id")
-    sets = stored(_only(texts, wanted).mapInArrow(_sets(size, False), "id long, found binary"), "shingle_sets")
+    sets = stored(_only(texts, wanted).mapInArrow(_sets(size), "id long, found binary"), "shingle_sets")
     return (
         likely.join(sets.toDF("b", "set_b"), "b")
         .join(sets.toDF("a", "set_a"), "a")
@@ -225,25 +302,8 @@ def near_duplicates(
         .where("parts > 1")
         .select("band", F.col("top.component").alias("main"))
     )
-    open_bands = stored(placed.join(largest, "band"), "open_bands")
-    fine = _only(texts, open_bands).mapInArrow(_sets(shingle_words, True), "id long, fields array<long>")
-    detail = stored(fine.join(sketches.select("id", "bands"), "id").dropDuplicates(["id"]), "long_sketches")
-    rows = open_bands.join(detail, "id")
-    outside = rows.where("component <> main").select(
-        "band", *(F.col(c).alias(f"{c}_x") for c in ("id", "component", "fields", "bands"))
-    )
-    # A pair is taken from the first band that both share, and only once.
-    shared_first = F.array_position(F.zip_with("bands_x", "bands", lambda x, y: x == y), True)
-    rest = (
-        outside.join(rows, "band")
-        .where(F.col("component_x") != F.col("component"))
-        .where((F.col("component") == F.col("main")) | (F.col("id_x") < F.col("id")))
-        .where(estimated_similarity("fields_x", "fields", FINE_MINIMA) >= percent / 100 - SLACK[FINE_MINIMA])
-        .where(F.get("bands", shared_first.cast("int") - 1) == F.col("band"))
-        .select(F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b"))
-        .distinct()
-    )
-    more = _confirmed(rest, sketches, texts, shingle_words, percent)
+    open_rows = stored(placed.join(largest, "band").select("main", "id", "component").distinct(), "open_rows")
+    more = stored(_links_across(open_rows, sketches, texts, shingle_words, percent), "links_across")
     found = connected_components(links.union(more))
 
     class_of = classes.join(found, F.col("first_id") == F.col("node"), "left").select(

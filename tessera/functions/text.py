@@ -45,6 +45,13 @@ def trimmed_fields(line: Column | str) -> Column:
     return F.transform(split_fields(line), lambda f: strip_ws(f))
 
 
+def quoted_fields(line: Column | str, count: int, quote: str) -> Column:
+    """The first ``count`` fields of a line in which ``quote`` may enclose fields that hold commas."""
+    names = [f"f{pos}" for pos in range(count)]
+    row = F.from_csv(_col(line), ", ".join(f"{name} string" for name in names), {"quote": quote})
+    return F.array(*[row[name] for name in names])
+
+
 def field(fields: Column, pos: int | Column) -> Column:
     """Field ``pos`` (0-based) of a split line, null when the line is shorter."""
     return F.get(fields, pos if isinstance(pos, Column) else F.lit(pos))

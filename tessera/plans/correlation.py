@@ -79,11 +79,11 @@ def lines_monthly_mean(prices: DataFrame, series_col: str = "ticker", value_col:
 
 
 def _stored(spark: SparkSession, result: DataFrame) -> DataFrame:
-    """Compute a per-ticker result once into the shared checkpoint folder.
+    """Compute a small result once into the shared checkpoint folder.
 
-    The result is both written as text and returned; checkpointing it cuts
-    the lineage back to the raw lines, so neither use recomputes the job and a
-    lost executor does not either.
+    What is used several times, such as a result both written as text and
+    returned, is checkpointed: that cuts the lineage back to the raw lines, so
+    no use recomputes the job and a lost executor does not either.
     """
     checkpoint_root(spark)
     return result.checkpoint(eager=True)
@@ -151,7 +151,8 @@ def raw_file_correlation(spark: SparkSession, data_dir: str, out_dir: str | None
     returned.  Fails when the benchmark file is missing.
     """
     lines = tables.price_lines(spark, data_dir)
-    bench_obs = pf.ingest_benchmark_lines(lines_of_file(lines, benchmark_file))
+    # Stored, so that the raw lines are read once for the benchmark and once for the prices.
+    bench_obs = _stored(spark, pf.ingest_benchmark_lines(lines_of_file(lines, benchmark_file)))
     _require_rows(bench_obs, f"benchmark file {benchmark_file}")
     bench = bm.monthly_values(bench_obs, keys=()).select("month", "value")
     prices = pf.ingest_price_lines(lines_except_file(lines, benchmark_file))

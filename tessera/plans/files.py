@@ -18,7 +18,7 @@ from tessera.sources import price_files as pf
 from tessera.sources import sinks
 from tessera.sources import tables
 from tessera.sources.lines import lines_except_file, lines_of_file, lines_with_prefix
-from tessera.sources.workspace import work_dir
+from tessera.sources.workspace import lasting_dir, work_dir
 from tessera.streaming.upsert import read_table_or_none, upsert_partitions
 
 BENCHMARK_FILE = "RHPI_NSA.csv"
@@ -121,13 +121,15 @@ def split_mixed_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def load_price_table(spark: SparkSession, data_dir: str, table: str = "stock_prices",
-                     database: str = sinks.DATABASE, location: str | None = None) -> DataFrame:
+                     database: str = sinks.DATABASE, location: str | None = None,
+                     quote: str | None = None) -> DataFrame:
     """Bulk-load the consolidated chunks by position into a typed eight-column table.
 
     Creates the database and the table if absent, then replaces the table's
-    contents with the loaded rows and returns the table.
+    contents with the loaded rows and returns the table.  Pass ``quote`` for
+    chunks whose fields are enclosed in that character.
     """
-    rows = pf.load_consolidated_lines(lines_with_prefix(tables.feed_lines(spark, data_dir), CHUNK_PREFIX))
+    rows = pf.load_consolidated_lines(lines_with_prefix(tables.feed_lines(spark, data_dir), CHUNK_PREFIX), quote)
     sinks.ensure_database(spark, database)
     full = f"{database}.{table}"
     if not spark.catalog.tableExists(full):
@@ -207,11 +209,11 @@ def upsert_revisions(rows: DataFrame, table: str) -> None:
 def merge_price_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert every delivered per-asset file into the consolidated table, latest delivery winning.
 
-    The table lives in ``out_dir`` (by default a folder of the shared work
-    area named for the data folder), so a rerun re-merges into the same table
-    and leaves it unchanged.
+    The table lives in ``out_dir`` (by default a folder of the warehouse named
+    for the data folder), so a later session re-merges into the same table, and
+    a rerun leaves it unchanged.
     """
-    path = out_dir or work_dir(spark, f"merged_prices/{_folder_key(data_dir)}")
+    path = out_dir or lasting_dir(spark, f"merged_prices/{_folder_key(data_dir)}")
     upsert_revisions(revision_rows(_asset_lines(spark, data_dir)), path)
     return spark.read.parquet(path).select(*REVISION_COLUMNS, "source_path")
 
@@ -308,7 +310,7 @@ _LOAD_PRICES = ", ".join(
 )
 
 BULK_LOADED_ROWS_SQL = f"""WITH l AS (
-  SELECT {sq.fields(sq.strip('line'))} AS raw, {sq.trimmed_fields(sq.strip('line'))} AS fs FROM feed_lines
+  SELECT {sq.fields('line')} AS raw, {sq.trimmed_fields('line')} AS fs FROM feed_lines
   WHERE starts_with({sq.file_name('file_path')}, 'combined_stocks') AND line_no > 1 AND {sq.strip('line')} <> '')
 SELECT nullif(raw[1], '') AS ticker, CAST({sq.leading_date('fs[2]')} AS TIMESTAMP) AS trade_date, {_LOAD_PRICES},
        {sq.whole('fs[8]')} AS volume

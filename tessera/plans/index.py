@@ -122,7 +122,9 @@ def _returns_distribution(spark: SparkSession, data_dir: str, out_dir: str | Non
                           single_file: bool) -> DataFrame:
     returns = trimmed(panel_returns(tables.daily_prices(spark, data_dir)), exact)
     rows = _returns_rows(returns).orderBy("month")
-    return _write_and_read(spark, rows, out_dir or work_dir(spark, name), RETURNS_SCHEMA, single_file)
+    written = _write_and_read(spark, rows, out_dir or work_dir(spark, name), RETURNS_SCHEMA, single_file)
+    # Spark reads several files by size, not by name.
+    return written if single_file else written.orderBy("month")
 
 
 def returns_distribution(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -24,6 +24,7 @@ from tessera.functions.numbers import parse_decimal, parse_whole
 from tessera.functions.text import (
     blank_to_null,
     field,
+    quoted_fields,
     series_stem,
     split_fields,
     strip_bom,
@@ -250,18 +251,21 @@ def consolidate_price_files(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def load_consolidated_lines(lines: DataFrame) -> DataFrame:
+def load_consolidated_lines(lines: DataFrame, quote: str | None = None) -> DataFrame:
     """Bulk-load consolidated chunk lines by position, skipping line 1 of each file.
 
     Every other non-blank line gives one row in the order ticker, trade_date,
     adj_close, close, high, low, open, volume.  Missing fields are null and
     values that do not parse are null, so repeated headers and junk lines load
     as rows of nulls, as a bulk load does.  Volume may carry a zero fraction
-    (``123456.0``).
+    (``123456.0``).  The ticker keeps white space around it.
+
+    Every comma splits, unless ``quote`` names a character that encloses
+    fields; commas between two of them then belong to the field.
     """
-    body = lines.where(F.col("line_no") > 1).select(strip_ws("line").alias("_text"))
-    split = body.where(F.col("_text") != "").select(
-        split_fields("_text").alias("_raw"), trimmed_fields("_text").alias("_fields")
+    body = lines.where((F.col("line_no") > 1) & (strip_ws("line") != ""))
+    split = body.select((quoted_fields("line", 8, quote) if quote else split_fields("line")).alias("_raw")).select(
+        "_raw", F.transform("_raw", strip_ws).alias("_fields")
     )
     fields = F.col("_fields")
     cols = [

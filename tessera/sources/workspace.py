@@ -43,3 +43,8 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{checkpoint_root(spark)}/{_SUBDIR}/{name}{suffix}"
+
+
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder for ``name`` in the session's warehouse, where later sessions find it again."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{_SUBDIR}/{name}"

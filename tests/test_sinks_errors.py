@@ -12,6 +12,7 @@ from builders import bench_df, lines_df
 from tessera.operators import benchmark as bm
 from tessera.plans import correlation, files, index, stages
 from tessera.sources import sinks
+from tessera.sources.price_files import load_consolidated_lines
 
 
 def test_tsv_lines_format(spark, tmp_out):
@@ -99,6 +100,21 @@ def test_load_price_table_creates_database_and_table(spark, sf001):
     assert files.load_price_table(spark, sf001, table="stock_prices_check").count() == first
 
 
+def test_bulk_load_keeps_the_ticker_as_written_and_honours_quotes(spark):
+    # made-up lines: white space before a ticker, and a comma inside quotes
+    lines = ["header", " AA ,2000-01-03,1,2,3,4,5,6.0\r", '"B,B","2000-01-04","1","2","3","4","5","6"', " \r", "CC"]
+    df = lines_df(spark, {"file:///l/combined_stocks_1.csv": lines})
+    plain = [(r.ticker, r.adj_close, r.volume) for r in load_consolidated_lines(df).collect()]
+    assert plain == [(" AA ", 1.0, 6), ('"B', None, None), ("CC", None, None)]
+    quoted = [(r.ticker, r.trade_date and r.trade_date.day, r.volume) for r in load_consolidated_lines(df, '"').collect()]
+    assert quoted == [(" AA ", 3, 6), ("B,B", 4, 6), ("CC", None, None)]
+
+
+def test_returns_in_several_files_come_back_in_order(spark, sf001, tmp_out):
+    months = [r.month for r in index.returns_distribution(spark, sf001, tmp_out, single_file=False).collect()]
+    assert months == sorted(months) and len(set(months)) > 1
+
+
 def test_revisions_are_batch_independent(spark):
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     t1 = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tessera.llm.backoff import BACKOFF, backoff_scores
 from tessera.llm.components import connected_components
 from tessera.llm.contamination import contaminated_passages
 from tessera.llm.licences import file_licences
-from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.near_duplicates import _block_links, low_bit_fields, minima, near_duplicates
 from tessera.llm.packing import OpenSequences, cut, pack_documents
 from tessera.llm.sharding import assign_shards
 from tessera.llm.token_counts import UnigramPieces, count_tokens
@@ -58,6 +59,30 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_a_block_links_each_set_once_to_every_other_component():
+    base = RNG.integers(1, 1 << 63, 400, dtype=np.uint64)
+    sets = [np.unique(np.concatenate((base[k:], RNG.integers(1, 1 << 63, k, dtype=np.uint64)))) for k in range(0, 90, 3)]
+    component = [i % 4 for i in range(len(sets))]
+    rows = pa.table(
+        {
+            "id": range(len(sets)),
+            "component": component,
+            "fields": [low_bit_fields(minima(s)).tolist() for s in sets],
+            "found": [s.tobytes() for s in sets],
+        }
+    )
+    expected = set()
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            common = len(np.intersect1d(a, b))
+            if component[i] != component[j] and common * 100 >= 80 * (len(a) + len(b) - common):
+                expected.add((i, component[j]))
+    found = _block_links(80)(rows, rows).to_pylist()
+    assert sorted((r["a"], component[r["b"]]) for r in found) == sorted(expected)
+    assert 0 < len(expected) < 3 * len(sets)
+    assert _block_links(80)(rows, rows.slice(0, 0)).num_rows == 0
+
+
 def test_near_duplicates_of_no_rows_and_null_ids(spark):
     docs = docs_of(spark, ["same text here"] * 3)
     assert near_duplicates(docs.where("false")).count() == 0

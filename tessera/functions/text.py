@@ -46,9 +46,12 @@ def trimmed_fields(line: Column | str) -> Column:
 
 
 def quoted_fields(line: Column | str, count: int, quote: str) -> Column:
-    """The first ``count`` fields of a line in which ``quote`` may enclose fields that hold commas."""
+    """The first ``count`` fields of a line in which ``quote`` may enclose fields that hold commas.
+
+    Inside an enclosed field, two quotes stand for one.
+    """
     names = [f"f{pos}" for pos in range(count)]
-    row = F.from_csv(_col(line), ", ".join(f"{name} string" for name in names), {"quote": quote})
+    row = F.from_csv(_col(line), ", ".join(f"{name} string" for name in names), {"quote": quote, "escape": quote})
     return F.array(*[row[name] for name in names])
 
 

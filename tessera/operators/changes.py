@@ -118,6 +118,31 @@ def step_changes(monthly: DataFrame, bench: DataFrame, series_col: str | tuple[s
     )
 
 
+def lagged_step_changes(monthly: DataFrame, bench: DataFrame, max_lag: int) -> DataFrame:
+    """Changes as in :func:`step_changes`, paired with the benchmark's changes up to ``max_lag`` months away.
+
+    With lag ``k`` the benchmark is looked up ``k`` calendar months after both
+    ends of the step (before them when negative).  The short benchmark table
+    carries the lags, so the panel is neither shifted nor read again.
+    Output: ``ticker, lag_months, month, x, y``.
+    """
+    lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag)))
+    shifted = bench.select("month", "value", lags.alias("lag_months")).select(
+        "lag_months", F.add_months("month", -F.col("lag_months")).alias("month"), "value"
+    )
+    before = shifted.where(F.col("value") != 0).select(
+        "lag_months", F.col("month").alias("prev_month"), F.col("value").alias("prev_value")
+    )
+    steps = with_previous(monthly, ("avg_price",)).where(F.col("prev_avg_price") != 0)
+    return steps.join(before, "prev_month").join(shifted, ["lag_months", "month"]).select(
+        "ticker",
+        "lag_months",
+        "month",
+        relative_change("avg_price", "prev_avg_price").alias("x"),
+        relative_change("value", "prev_value").alias("y"),
+    )
+
+
 def percent_returns(month_end: DataFrame, series_col: str = "series") -> DataFrame:
     """Percent return of each month-end price from the series' previous priced month.
 

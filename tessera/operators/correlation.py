@@ -8,8 +8,12 @@ one partial row per series and task.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tessera.operators.ranking import competition_rank, row_positions
 
@@ -167,3 +171,54 @@ def rolling_correlation(pairs: DataFrame, window_months: int = 60, min_pairs: in
         .where(F.col("_full") & (F.col("n_pairs") >= min_pairs))
         .drop("_full")
     )
+
+
+# Half the width of a 95% interval, in standard deviations of a normal variable.
+NORMAL_95 = 1.959964
+_RANKS_PER_BLOCK = 100_000
+
+
+@F.pandas_udf(DoubleType())
+def _two_sided_p(z: pd.Series) -> pd.Series:
+    """The probability that a standard normal variable lies further from 0 than ``z``."""
+    return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2)))
+
+
+def significance(stats: DataFrame) -> DataFrame:
+    """Interval, p-value and false discovery rate of each defined correlation.
+
+    The interval and p-value use Fisher's transform of r, whose deviation is
+    ``1 / sqrt(n - 3)``; n must be above 3.  The false discovery rate is
+    Benjamini and Hochberg's, over all rows.  Adds ``ci_low, ci_high, p_value,
+    q_value`` to :data:`RESULT_COLUMNS`.
+    """
+    r, z = F.col("pearson_correlation"), F.atanh("pearson_correlation")
+    deviation = 1 / F.sqrt(F.col("months_correlated") - 3)
+    exact = F.abs(r) >= 1
+    tested = stats.where(r.isNotNull()).select(
+        *RESULT_COLUMNS,
+        F.when(exact, r).otherwise(F.tanh(z - NORMAL_95 * deviation)).alias("ci_low"),
+        F.when(exact, r).otherwise(F.tanh(z + NORMAL_95 * deviation)).alias("ci_high"),
+        F.when(exact, 0.0).otherwise(_two_sided_p(F.when(exact, 0.0).otherwise(z / deviation))).alias("p_value"),
+    )
+    return with_false_discovery_rate(tested)
+
+
+def with_false_discovery_rate(tested: DataFrame) -> DataFrame:
+    """Add ``q_value``: the least ``p_value * rows / rank`` of this row and all with a higher rank.
+
+    Ranks are cut into blocks, so that no task holds all rows: a row looks
+    through the rest of its own block and at the minima of the later ones.
+    """
+    ranked = row_positions(tested, [F.col("p_value").asc(), F.col("ticker").asc()], "_rank").select(
+        "*", (F.col("p_value") / F.col("_rank")).alias("_rate"), F.floor(F.col("_rank") / _RANKS_PER_BLOCK).alias("_block")
+    )
+    later = Window.orderBy("_block").rowsBetween(1, Window.unboundedFollowing)
+    blocks = ranked.groupBy("_block").agg(F.min("_rate").alias("_least"), F.count("*").alias("_size")).select(
+        "_block", F.min("_least").over(later).alias("_later"), F.sum("_size").over(Window.partitionBy(F.lit(1))).alias("_rows")
+    )
+    rest = Window.partitionBy("_block").orderBy("_rank").rowsBetween(0, Window.unboundedFollowing)
+    rate = F.least(F.min("_rate").over(rest), F.col("_later")) * F.col("_rows")
+    return ranked.join(blocks, "_block").select(
+        *tested.columns, F.greatest("p_value", F.least(rate, F.lit(1.0))).alias("q_value")
+    )

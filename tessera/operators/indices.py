@@ -91,3 +91,28 @@ def index_change_correlation(comparison: DataFrame) -> DataFrame:
 def with_month_text(df: DataFrame) -> DataFrame:
     """Render the ``month`` date column as ``yyyy-MM`` text."""
     return df.withColumn("month", month_text("month"))
+
+
+def drawdowns(points: DataFrame) -> DataFrame:
+    """Every slump of each index, from its peak to its recovery.
+
+    ``points`` has ``label, month (date), value``, one row per index and month.
+    A month at or above all earlier ones is a peak; the lower months up to the
+    next peak are its slump.  Output: ``label, peak_month, trough_month,
+    recovery_month`` (dates; null while the slump lasts) and ``depth_pct``.
+    """
+    by_month = Window.partitionBy("label").orderBy("month")
+    highest = F.max("value").over(by_month)
+    is_peak = (F.col("value") == highest).cast("int")
+    runs = points.where(F.col("value").isNotNull()).withColumn("_peak", is_peak)
+    runs = runs.withColumn("_run", F.sum("_peak").over(by_month)).groupBy("label", "_run").agg(
+        F.min("month").alias("peak_month"),
+        F.min(F.struct("value", "month")).alias("_low"),
+        (F.min("value") / F.max("value") * 100 - 100).alias("depth_pct"),
+        F.count("*").alias("_months"),
+    )
+    return (
+        runs.withColumn("recovery_month", F.lead("peak_month").over(Window.partitionBy("label").orderBy("_run")))
+        .where(F.col("_months") > 1)
+        .select("label", "peak_month", F.col("_low.month").alias("trough_month"), "recovery_month", "depth_pct")
+    )

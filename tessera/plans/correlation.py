@@ -141,6 +141,25 @@ def correlation_window_stability(spark: SparkSession, data_dir: str, code: str =
     return corr.rolling_correlation(pairs, window_months, min_pairs).withColumn("month", month_text("month"))
 
 
+def lagged_correlation(spark: SparkSession, data_dir: str, code: str = DEFAULT_CODE, max_lag: int = 12,
+                       min_pairs: int = MIN_PAIRS) -> DataFrame:
+    """Lag-first correlation of every ticker with earlier and later benchmark changes, to see which leads.
+
+    A positive lag pairs a price change with the benchmark's change that many
+    months later.  Lags with a flat side or too few pairs give no row.
+    """
+    steps = ch.lagged_step_changes(*_panel_and_bench(spark, data_dir, code), max_lag)
+    stats = corr.filter_positive_variance(corr.pearson_by_series(steps, ["ticker", "lag_months"]))
+    return corr.filter_min_support(stats, min_pairs).select(
+        "ticker", "lag_months", F.col("months_correlated").alias("n_pairs"), "pearson_correlation"
+    )
+
+
+def correlation_significance(spark: SparkSession, data_dir: str, code: str = DEFAULT_CODE) -> DataFrame:
+    """Which join-first correlations stand out from chance, with so many tickers tested at once."""
+    return corr.significance(correlation_join_first(spark, data_dir, code))
+
+
 def raw_file_correlation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          benchmark_file: str = BENCHMARK_FILE, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """The lag-first job from raw landing files to ``ticker TAB n TAB r`` text.

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import file_name, series_first_dot, series_stem
+from tessera.operators.revisions import delivery_changes
 from tessera.plans import sql_fragments as sq
 from tessera.sources import price_files as pf
 from tessera.sources import sinks
 from tessera.sources import tables
 from tessera.sources.lines import lines_except_file, lines_of_file, lines_with_prefix
+from tessera.sources.schema_inference import infer_column_types
 from tessera.sources.workspace import lasting_dir, work_dir
 from tessera.streaming.upsert import read_table_or_none, upsert_partitions
 
@@ -222,6 +224,28 @@ def _folder_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def load_quoted_corrections(spark: SparkSession, data_dir: str, table: str = "price_corrections",
+                            location: str | None = None) -> DataFrame:
+    """Bulk-load correction files, whose quoted company names hold commas, into a typed table."""
+    rows = pf.load_correction_lines(tables.correction_lines(spark, data_dir))
+    return sinks.replace_table(rows, table, location or work_dir(spark, f"tables/{table}"))
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each later delivery of a ticker changed, month by month: days, columns and mean close.
+
+    Deliveries are the per-asset files and the correction files.
+    """
+    delivered = pf.parse_price_files(_asset_lines(spark, data_dir))
+    corrected = pf.load_correction_lines(tables.correction_lines(spark, data_dir)).select(delivered.columns)
+    return delivery_changes(delivered.unionByName(corrected))
+
+
+def infer_folder_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each column of the landing folder's files, with the value counts that decide it."""
+    return infer_column_types(_asset_lines(spark, data_dir))
+
+
 # ---- stages and sinks --------------------------------------------------------
 
 

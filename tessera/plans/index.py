@@ -177,6 +177,16 @@ def comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.comparison_series(compare(index, bench))
 
 
+def index_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slumps of the market index and of the home-price index, from peak to recovery."""
+    index = index_from_returns(_trimmed_panel(spark, data_dir))
+    both = compare(index, benchmark_rebased(tables.home_price_index(spark, data_dir)))
+    slumps = ix.drawdowns(both.unpivot("month", ["stock_index", "housing_index"], "label", "value"))
+    return slumps.select(
+        "label", *[month_text(c).alias(c) for c in ("peak_month", "trough_month", "recovery_month")], "depth_pct"
+    )
+
+
 def index_benchmark_correlation(spark: SparkSession, data_dir: str, code: str = COMPARISON_CODE) -> DataFrame:
     """Correlation of the index's monthly changes with the benchmark's, over shared months."""
     index = index_from_returns(_trimmed_panel(spark, data_dir))

@@ -277,6 +277,27 @@ def load_consolidated_lines(lines: DataFrame, quote: str | None = None) -> DataF
     return split.select(*cols)
 
 
+def load_correction_lines(lines: DataFrame) -> DataFrame:
+    """Load correction lines by position, skipping line 1 of each file.
+
+    Double quotes may enclose fields.  Every other non-blank line gives one row
+    in the order ticker, name, trade_date, adj_close, close, high, low, open,
+    volume, after the line's own ``file_path, file_modified, line_no``.  Missing,
+    empty and unreadable fields are null.
+    """
+    source = ["file_path", "file_modified", "line_no"]
+    body = lines.where((F.col("line_no") > 1) & (strip_ws("line") != ""))
+    split = body.select(*source, quoted_fields(F.regexp_replace("line", "\\r$", ""), 9, '"').alias("_fields"))
+    day, *prices, volume = [strip_ws(field(F.col("_fields"), pos)) for pos in range(2, 9)]
+    return split.select(
+        *source,
+        *[blank_to_null(field(F.col("_fields"), pos)).alias(col) for pos, col in enumerate(("ticker", "name"))],
+        midnight(F.when(F.length(day) == 10, leading_date(day))).alias("trade_date"),
+        *[parse_decimal(text).alias(col) for text, col in zip(prices, PRICE_FIELDS)],
+        parse_whole(volume).alias("volume"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Benchmark files and mixed feeds
 # --------------------------------------------------------------------------

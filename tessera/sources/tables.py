@@ -4,6 +4,7 @@ A data folder holds one Parquet dataset per table, named ``<table>.parquet``:
 
 ``daily_prices``      consolidated daily prices, one row per loaded line
 ``price_lines``       raw lines of a landing folder of per-asset CSV files
+``correction_lines``  raw lines of quoted correction files, which hold days of many assets
 ``feed_lines``        raw lines of a mixed feed of consolidated chunks and a benchmark
 ``home_price_index``  monthly benchmark levels of several series
 
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 DAILY_PRICES = "daily_prices"
 PRICE_LINES = "price_lines"
+CORRECTION_LINES = "correction_lines"
 FEED_LINES = "feed_lines"
 HOME_PRICE_INDEX = "home_price_index"
 
@@ -74,6 +76,10 @@ def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PRICE_LINES)
 
 
+def correction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CORRECTION_LINES)
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED_LINES)
 

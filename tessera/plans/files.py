@@ -21,7 +21,7 @@ from tessera.sources import tables
 from tessera.sources.lines import lines_except_file, lines_of_file, lines_with_prefix
 from tessera.sources.schema_inference import infer_column_types
 from tessera.sources.workspace import lasting_dir, work_dir
-from tessera.streaming.upsert import read_table_or_none, upsert_partitions
+from tessera.streaming.upsert import finish_interrupted_upsert, read_table_or_none, upsert_partitions
 
 BENCHMARK_FILE = "RHPI_NSA.csv"
 CHUNK_PREFIX = "combined_stocks"
@@ -194,6 +194,7 @@ def upsert_revisions(rows: DataFrame, table: str) -> None:
     keys = ["ticker", "trade_date"]
     rank = F.struct("source_modified", "source_line", "source_path")
     incoming = latest_revisions(rows).withColumn("month", F.date_format("trade_date", "yyyy-MM"))
+    finish_interrupted_upsert(spark, table, "month")
     current = read_table_or_none(spark, table)
     if current is not None:
         touched = incoming.select("month").distinct()

@@ -2,21 +2,27 @@
 
 Without a transactional table format, an upsert rewrites only the partitions
 it touches: the stored rows of those partitions are merged with the updates,
-the merged rows are checkpointed to the shared checkpoint folder (cutting the
-lineage to the files about to be replaced), and the partitions are replaced
-with dynamic partition overwrite.  Untouched partitions are never read or
-written.
+the merged rows are written to a log folder inside the table, and the
+partitions are replaced from there with dynamic partition overwrite.  Untouched
+partitions are never read or written.
+
+Replacing partitions is not atomic.  If it is interrupted, the complete new
+partitions are still in the log, and the next upsert puts them in place before
+it reads the table.  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.workspace import checkpoint_root
+# Spark skips folders with a leading underscore when it reads the table.
+LOG_FOLDER = "_upserts"
+_APPLIED = "_APPLIED"
 
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -35,6 +41,35 @@ def replace_rows(stored: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     return kept.unionByName(updates)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path of the table's file system, and that file system."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    # adaptive execution sizes the write tasks per partition value: small
+    # months share a task and file, large ones are split over several
+    (
+        rows.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def finish_interrupted_upsert(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Put partitions in place that an interrupted upsert had logged in full."""
+    folder, fs = _hadoop_path(spark, f"{path}/{LOG_FOLDER}")
+    for entry in fs.listStatus(folder) if fs.exists(folder) else ():
+        log = entry.getPath().toString()
+        applied = _hadoop_path(spark, f"{log}/{_APPLIED}")[0]
+        if fs.exists(_hadoop_path(spark, f"{log}/_SUCCESS")[0]) and not fs.exists(applied):
+            _replace_partitions(spark.read.parquet(log), path, partition_col)
+            fs.create(applied).close()
+
+
 def upsert_partitions(
     updates: DataFrame,
     path: str,
@@ -50,36 +85,16 @@ def upsert_partitions(
     micro-batch replayed after a failure leaves the same table.
     """
     spark = updates.sparkSession
+    finish_interrupted_upsert(spark, path, partition_col)
     current = read_table_or_none(spark, path)
     if current is None:
-        merged = updates
-    else:
-        touched = updates.select(partition_col).distinct()
-        stored = current.join(touched, partition_col, "left_semi")
-        merged = (merge or (lambda s, u: replace_rows(s, u, keys)))(stored, updates.select(*current.columns))
-        # the merge reads partitions about to be replaced: materialize it first
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-    # adaptive execution sizes the write tasks per partition value: small
-    # months share a task and file, large ones are split over several
-    (
-        merged.hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def add_sums(keys: list[str], sum_cols: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge that adds the update's ``sum_cols`` to the stored row of the same key."""
-
-    def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in sum_cols])
-        joined = stored.join(u, keys, "full_outer")
-        return joined.select(
-            *keys,
-            *[(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_u_{c}"), F.lit(0))).alias(c) for c in sum_cols],
-        )
-
-    return merge
+        _replace_partitions(updates, path, partition_col)
+        return
+    touched = updates.select(partition_col).distinct()
+    stored = current.join(touched, partition_col, "left_semi")
+    merged = (merge or (lambda s, u: replace_rows(s, u, keys)))(stored, updates.select(*current.columns))
+    log = f"{path}/{LOG_FOLDER}/{uuid.uuid4().hex}"
+    merged.write.parquet(log)
+    _replace_partitions(spark.read.schema(merged.schema).parquet(log), path, partition_col)
+    made, fs = _hadoop_path(spark, log)
+    fs.delete(made, True)

@@ -1,59 +1 @@
 """Column expressions shared by every job: text fields, numbers and months."""
-
-from tessera.functions.dates import (
-    day_of,
-    leading_date,
-    midnight,
-    month_from_text,
-    month_start,
-    month_text,
-)
-from tessera.functions.numbers import (
-    finite_or_null,
-    fixed6,
-    is_finite,
-    parse_decimal,
-    parse_whole,
-    relative_change,
-    safe_ratio,
-)
-from tessera.functions.text import (
-    blank_to_null,
-    field,
-    file_name,
-    has_file_name,
-    series_first_dot,
-    series_id,
-    series_stem,
-    split_fields,
-    strip_bom,
-    strip_ws,
-    trimmed_fields,
-)
-
-__all__ = [
-    "blank_to_null",
-    "day_of",
-    "field",
-    "file_name",
-    "finite_or_null",
-    "fixed6",
-    "has_file_name",
-    "is_finite",
-    "leading_date",
-    "midnight",
-    "month_from_text",
-    "month_start",
-    "month_text",
-    "parse_decimal",
-    "parse_whole",
-    "relative_change",
-    "safe_ratio",
-    "series_first_dot",
-    "series_id",
-    "series_stem",
-    "split_fields",
-    "strip_bom",
-    "strip_ws",
-    "trimmed_fields",
-]

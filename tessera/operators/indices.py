@@ -88,11 +88,6 @@ def index_change_correlation(comparison: DataFrame) -> DataFrame:
     )
 
 
-def with_month_text(df: DataFrame) -> DataFrame:
-    """Render the ``month`` date column as ``yyyy-MM`` text."""
-    return df.withColumn("month", month_text("month"))
-
-
 def drawdowns(points: DataFrame) -> DataFrame:
     """Every slump of each index, from its peak to its recovery.
 

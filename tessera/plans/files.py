@@ -271,11 +271,6 @@ def materialize_stage(spark: SparkSession, data_dir: str, location: str | None =
     return sinks.replace_table(stage, "monthly_stocks", location or work_dir(spark, "tables/monthly_stocks"))
 
 
-def file_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded file names of the landing folder."""
-    return tables.price_lines(spark, data_dir).select(file_name("file_path").alias("name")).distinct()
-
-
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names)
 # --------------------------------------------------------------------------

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import month_text
 from tessera.operators.benchmark import BASE_MONTH, require_base
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.llm.backoff import BACKOFF, backoff_scores
 from tessera.llm.components import connected_components
 from tessera.llm.contamination import contaminated_passages
+from tessera.llm.licence_notices import NOTICES
 from tessera.llm.licences import file_licences
 from tessera.llm.near_duplicates import _block_links, low_bit_fields, minima, near_duplicates
 from tessera.llm.packing import OpenSequences, cut, pack_documents
@@ -204,3 +205,29 @@ def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
         "src/b.txt": ("MIT", "LICENSE"),
         "src/c.txt": ("MIT", "LICENSE"),
     }
+
+
+def test_licences_of_headers_tags_and_untitled_bodies(spark):
+    long_line = " ".join(words(15)) + " Released under the MIT License. " + " ".join(words(15))
+    texts = {
+        "MIT": long_line,
+        "BSD-3-Clause": "BSD 3-Clause License",
+        "Apache-2.0": "# SPDX-License-Identifier: Apache-2.0\nimport os",
+        "MIT OR Zlib": "/* SPDX-License-Identifier: MIT OR Zlib */",
+        "GPL-3.0": """# This program is free software: you can redistribute it and/or modify
+            # it under the terms of the GNU General Public License as published by
+            # the Free Software Foundation, either version 3 of the License, or
+            # (at your option) any later version.""",
+        "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+             * License, v. 2.0. If a copy of the MPL was not distributed with this
+             * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+        "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+            purpose with or without fee is hereby granted, provided that the above
+            copyright notice and this permission notice appear in all copies.""",
+        None: "Released under the same license",
+    }
+    # Without its title and its copyright line, this is the MIT licence.
+    body = next(text for licence, text in NOTICES if licence == "MIT" and "charge" in text).replace("{", "").replace("}", "")
+    files = [(f"{i}.txt", text) for i, text in enumerate([*texts.values(), body])]
+    found = {r.path: r.licence for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert [found[path] for path, _ in files] == [*texts, "MIT"]

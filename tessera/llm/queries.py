@@ -113,7 +113,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rest of the corpus foretells each document, in total and per word."""
-    scores = backoff_scores(read_table(spark, data_dir, "documents"))
+    scores = backoff_scores(read_table(spark, data_dir, "documents"), order=3)
     return scores.select(
         F.col("id").alias("doc_id"), "n_words", "log_score", (F.col("log_score") / F.col("n_words")).alias("mean_log_score")
     )

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import queries
 from tessera.llm.backoff import BACKOFF, backoff_scores
 from tessera.llm.components import connected_components
 from tessera.llm.contamination import contaminated_passages
@@ -186,6 +187,13 @@ def test_backoff_scores_leave_out_the_document(spark):
     assert backoff_scores(docs_of(spark, texts).where("false")).count() == 0
 
 
+def test_model_scores_tell_known_triples_from_known_pairs(spark, tmp_path):
+    # All pairs of the first and the last text are equally common elsewhere; only the first is known as a whole.
+    docs_of(spark, ["a b c", "a b c", "x b d", "a b d"]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.log_score for r in queries.document_model_scores(spark, str(tmp_path)).collect()}
+    assert found[0] > found[3] + 0.1
+
+
 def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
     files = [
         ("LICENSE", "Released under the MIT License."),

@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 GRAMS = (2, 3, 4)
 BUCKETS = 1 << 16
 BLOCK_WORDS = 64
+CONTEXT_WORDS = 16
 LEXICON_WORDS = 400
 TRAINING_SEQUENCES = 6000
 
@@ -133,17 +134,17 @@ class LanguageModel:
         if not len(starts):
             return np.zeros((0, len(self.languages)), dtype=np.float32), bounds
         scores = self.word_scores(raw, starts, ends)
-        # Texts are labelled in blocks; across so many words no label depends on another.
+        # Texts are labelled in blocks, each with its neighbouring words, so that none is judged at a cut.
         counts = np.diff(bounds)
         blocks = -(-counts // BLOCK_WORDS)
-        first = np.concatenate(([0], np.cumsum(blocks)))[:-1]
-        place = np.arange(len(starts)) - np.repeat(bounds[:-1] - first * BLOCK_WORDS, counts)
-        held = np.zeros((int(blocks.sum()) * BLOCK_WORDS, len(self.languages)), dtype=np.float32)
-        filled = np.zeros(len(held), dtype=bool)
-        held[place], filled[place] = scores, True
-        shape = (-1, BLOCK_WORDS, len(self.languages))
-        found = posteriors(held.reshape(shape), filled.reshape(shape[:2]), self.transitions)
-        return found.reshape(len(held), -1)[place], bounds
+        block = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+        begin = np.repeat(bounds[:-1], blocks) + np.maximum(block * BLOCK_WORDS - CONTEXT_WORDS, 0)
+        words = begin[:, None] + np.arange(BLOCK_WORDS + 2 * CONTEXT_WORDS)
+        filled = words < np.repeat(bounds[1:], blocks)[:, None]
+        held = scores[np.minimum(words, len(scores) - 1)] * filled[:, :, None]
+        found = posteriors(held, filled, self.transitions)
+        own = np.repeat(np.cumsum(blocks) - blocks, counts) + (np.arange(len(scores)) - np.repeat(bounds[:-1], counts)) // BLOCK_WORDS
+        return found[own, np.arange(len(scores)) - begin[own]], bounds
 
 
 def train_language_model(texts: list[str], languages: list[str], seed: int = 7) -> LanguageModel:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.llm import queries
+from tessera.llm import language, queries
 from tessera.llm.neighbours import nearest_vectors
+from tessera.llm.words import word_hashes
 
 
 def test_languages_of_held_out_documents(spark, sf001):
@@ -28,6 +29,17 @@ def test_languages_of_switching_and_odd_texts(spark, sf001):
     assert all(rows[n].lang == "und" and rows[n].score == 0 and rows[n].spans == [] for n in (1, 2, 3))
 
 
+def test_words_beside_a_block_edge_see_both_neighbours():
+    lexicon = np.sort(word_hashes([b"aa bb"])[0])
+    listed = (lexicon[:, None] == word_hashes([b"aa bb"])[0]).astype(np.float32)
+    stay = 2 * np.eye(2, dtype=np.float32)
+    model = language.LanguageModel(["a", "b"], np.zeros((language.BUCKETS, 2), np.float32), lexicon, listed, 2 * stay, stay)
+    # The word between the languages is in neither lexicon, so only its neighbours speak for it.
+    for before in (language.BLOCK_WORDS - 1, language.BLOCK_WORDS):
+        found, _ = model.label([b"aa " * before + b"zz" + b" bb" * 70])
+        assert abs(found[before] - 0.5).max() < 0.01
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = queries.document_quality(spark, sf001).join(labels, "doc_id").where("held_out").collect()

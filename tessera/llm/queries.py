@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.backoff import backoff_scores
 from tessera.llm.contamination import contaminated_passages
+from tessera.llm.filter_audit import audit_filters, document_failures
 from tessera.llm.language import LanguageModel, fit_language_model, text_language
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.neighbours import nearest_vectors
@@ -117,3 +118,9 @@ def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         F.col("id").alias("doc_id"), "n_words", "log_score", (F.col("log_score") / F.col("n_words")).alias("mean_log_score")
     )
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source, at every step of every order."""
+    failures = document_failures(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return audit_filters(failures, "ABCDE")

@@ -15,6 +15,7 @@ from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.neighbours import nearest_vectors
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import QualityModel, fit_quality_model, quality_score
+from tessera.llm.repeats import remove_repeats
 from tessera.llm.sharding import assign_shards
 from tessera.llm.token_counts import count_tokens
 from tessera.sources.tables import read_table
@@ -124,3 +125,9 @@ def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five document filters remove from each source, at every step of every order."""
     failures = document_failures(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return audit_filters(failures, "ABCDE")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur more than once."""
+    left = remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

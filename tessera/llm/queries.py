@@ -14,6 +14,7 @@ from tessera.llm.language import LanguageModel, fit_language_model, text_languag
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.neighbours import nearest_vectors
 from tessera.llm.packing import pack_documents
+from tessera.llm.phrases import collocations
 from tessera.llm.quality import QualityModel, fit_quality_model, quality_score
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.sharding import assign_shards
@@ -131,3 +132,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that occur more than once."""
     left = remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))

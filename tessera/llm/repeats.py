@@ -16,7 +16,6 @@ bytes are repeats.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.stages import stored
-from tessera.llm.words import binary_column, mix, span_hashes, text_slices
+from tessera.llm.words import batch_slices, binary_column, mix, span_hashes
 
 ANCHOR_BYTES = 32
 # Bytes of segments that one task compares at once.
@@ -87,7 +86,7 @@ def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, 2):
+            for part in batch_slices(batch, 2):
                 texts = binary_column(part.column(2))
                 text, start, windows, back, anchor, content = segments([t or b"" for t in texts], length)
                 rows = pa.array(text)
@@ -107,15 +106,6 @@ def _cut(length: int):
     return run
 
 
-def _slices(batch: pa.RecordBatch, column: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``limit`` bytes in one of its columns."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    part = (np.cumsum(sizes) - sizes) // limit
-    bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        yield batch.slice(lo, hi - lo)
-
-
 def suffix_order(raw: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
     """The ``wanted`` positions of ``raw`` in the order of the ``depth`` bytes that follow each.
 
@@ -288,7 +278,7 @@ def _segment_bytes(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, 2):
+            for part in batch_slices(batch, 2):
                 rows, found = [], []
                 for id_, mark, text, chosen in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), binary_column(part.column(2)), part.column(3).to_pylist()):
                     for c in chosen:
@@ -309,7 +299,7 @@ def _remaining(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, 1):
+            for part in batch_slices(batch, 1):
                 rows = []
                 for text, single in zip(binary_column(part.column(1)), part.column(2)):
                     text = text or b""

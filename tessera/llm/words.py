@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Byte classes: True for ASCII white space.
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -60,6 +61,15 @@ def binary_column(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
+def batch_slices(batch: pa.RecordBatch, column: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``limit`` bytes in one of its text or binary columns."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // limit
+    bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        yield batch.slice(lo, hi - lo)
+
+
 def word_spans(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The joined bytes, each word's start and end there, and the first word of each text.
 

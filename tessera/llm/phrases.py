@@ -30,6 +30,8 @@ from tessera.llm.words import batch_slices, binary_column, mix, run_hashes, span
 
 SLOT_BITS = 26
 SLOTS = 1 << SLOT_BITS
+# Rows of counts that a task adds up before it hands them on.
+ROWS_AT_ONCE = 1 << 20
 UNDETERMINED = "und"
 
 # A-Z become a-z, and what ends a piece becomes a line feed.
@@ -83,7 +85,28 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Pieces]:
                 yield pieces
 
 
+def _added_up(counts: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Rows of counts (``n``) with those of equal ``keys`` added up, ``ROWS_AT_ONCE`` or so at a time."""
+    held: list[pa.RecordBatch] = []
+
+    def total() -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return sums.rename_columns([*keys, "n"]).to_batches()
+
+    for batch in counts:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= ROWS_AT_ONCE:
+            yield from total()
+            held.clear()
+    if held:
+        yield from total()
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _added_up(_words(batches), ["lang", "phrase", "slot"])
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pieces in _pieces(batches):
         keys, first, counts = np.unique(pieces.keys(1), return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays(
@@ -114,20 +137,20 @@ def bit_table(slots: DataFrame) -> np.ndarray:
 def _pair_counts(words):
     """How often pairs of frequent words occur, under 40-bit keys."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in _pieces(batches):
             known = _listed(words.value, pieces.keys(1))
             keys = pieces.keys(2)[known[:-1] & known[1:] & pieces.goes_on[:-1]]
             pairs, counts = np.unique(keys >> np.uint64(24), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(counts)], names=["pair", "n"])
 
-    return run
+    return lambda batches: _added_up(found(batches), ["pair"])
 
 
 def _longest_phrases(pairs, most: int):
     """From every word, the longest phrase of up to ``most`` words within a chain of frequent pairs."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in _pieces(batches):
             joined = pieces.goes_on.copy()
             joined[:-1] &= _listed(pairs.value, pieces.keys(2))
@@ -148,7 +171,7 @@ def _longest_phrases(pairs, most: int):
                         names=["lang", "phrase", "words", "n"],
                     )
 
-    return run
+    return lambda batches: _added_up(found(batches), ["lang", "phrase", "words"])
 
 
 def phrase_counts(texts: DataFrame, least: int, most: int) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.samples import labelled_sample
-from tessera.llm.words import span_hashes, text_slices, word_spans
+from tessera.llm.words import column_slices, span_hashes, word_spans
 
 UNDETERMINED = "und"
 GRAMS = (2, 3, 4)
@@ -27,6 +27,8 @@ BLOCK_WORDS = 64
 CONTEXT_WORDS = 16
 LEXICON_WORDS = 400
 TRAINING_SEQUENCES = 6000
+# Text whose words are scored at once.
+SLICE_BYTES = 1 << 18
 
 # ASCII bytes other than letters separate words; bytes of other letters stay.
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
@@ -151,13 +153,15 @@ def train_language_model(texts: list[str], languages: list[str], seed: int = 7)
     """Fit the field on sequences of words that switch between the languages of labelled texts.
 
     Pieces of 5 to 40 words of different texts are put together, so that the
-    transitions learn both to stay and to change.
+    transitions learn both to stay and to change.  Without a word to learn from,
+    the model knows no language.
     """
     names = sorted(set(languages))
     rng = np.random.default_rng(seed)
     raw, starts, ends, bounds = word_spans([letters(t) for t in texts])
     if not len(starts):
-        raise ValueError("no labelled text has a word to learn from")
+        nothing = np.zeros((0, 0), dtype=np.float32)
+        return LanguageModel([], nothing, np.zeros(0, dtype=np.uint64), nothing, nothing, nothing)
     labels = np.repeat([names.index(x) for x in languages], np.diff(bounds))
     hashes = span_hashes(raw, starts, ends)
 
@@ -231,7 +235,7 @@ def fit_language_model(
     return train_language_model(*labelled_sample(labelled, id_col, text_col, lang_col, max_rows))
 
 
-_LABELLED = "lang string, score double, spans array<struct<first_word:int,n_words:int,lang:string>>"
+_LABELLED_FIELDS = "lang:string,score:double,spans:array<struct<first_word:int,n_words:int,lang:string>>"
 
 
 def _labelled(field: LanguageModel, texts: list[bytes]) -> pa.StructArray:
@@ -271,13 +275,16 @@ def text_language(spark: SparkSession, model: LanguageModel) -> Callable[[Column
     probability, ties to the first by name), ``score`` (that mean) and
     ``spans``, runs of words with one language; words are runs of letters,
     counted from 0.  Null texts and those without a letter are ``und`` with
-    score 0 and no spans.
+    score 0 and no spans, as are all texts for a model that knows no language.
     """
+    if not model.languages:
+        unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.array().alias("spans"))
+        return lambda text: unknown.cast(f"struct<{_LABELLED_FIELDS}>")
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf(_LABELLED)
+    @F.arrow_udf(f"struct<{_LABELLED_FIELDS}>")
     def label(column: pa.Array) -> pa.Array:
-        texts = [letters(t) for t in column.to_pylist()]
-        return pa.concat_arrays([_labelled(shared.value, texts[lo:hi]) for lo, hi in text_slices(texts, 1 << 20)] or [_labelled(shared.value, [])])
+        parts = [_labelled(shared.value, [letters(t) for t in column[lo:hi].to_pylist()]) for lo, hi in column_slices(column, SLICE_BYTES)]
+        return pa.concat_arrays(parts or [_labelled(shared.value, [])])
 
     return label

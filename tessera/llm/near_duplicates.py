@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.stages import stored
-from tessera.llm.words import binary_column, mix, shingle_sets, text_slices
+from tessera.llm.words import batch_slices, binary_column, mix, shingle_sets
 
 BANDS, ROWS = 32, 5
 MINIMA = BANDS * ROWS
@@ -79,10 +79,9 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = binary_column(batch.column(1))
-            for lo, hi in text_slices(texts):
+            for part in batch_slices(batch, 1):
                 rows = []
-                for shingles in shingle_sets([ascii_lower(t) for t in texts[lo:hi]], size):
+                for shingles in shingle_sets([ascii_lower(t) for t in binary_column(part.column(1))], size):
                     if len(shingles):
                         least = minima(shingles)
                         key = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
@@ -93,7 +92,7 @@ def _sketches(size: int):
                 longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(lo, hi - lo),
+                        part.column(0),
                         pa.array(n, pa.int32()),
                         pa.array(keys, pa.binary()),
                         pa.array(fields, longs),
@@ -110,11 +109,10 @@ def _sets(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = binary_column(batch.column(1))
-            for lo, hi in text_slices(texts):
-                sets = shingle_sets([ascii_lower(t) for t in texts[lo:hi]], size)
+            for part in batch_slices(batch, 1):
+                sets = shingle_sets([ascii_lower(t) for t in binary_column(part.column(1))], size)
                 found = pa.array([s.tobytes() for s in sets], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), found], names=["id", "found"])
+                yield pa.RecordBatch.from_arrays([part.column(0), found], names=["id", "found"])
 
     return run
 

@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 
 SEPARATOR = 0
 OPEN_SEQUENCES = 1024
+# Text that one task packs at least, so that the sequences left open at its end are few among all.
+TASK_BYTES = 16 << 20
+# The vocabulary's only token that stands for a whole string in a text; rank files leave it out.
+WHOLE_STRINGS = {"<|endoftext|>": 50256}
 # The rule by which this byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -46,7 +50,7 @@ class OpenSequences:
             room = length + (fitting & -fitting).bit_length() - 1
             number = self._take(room)
         else:
-            if self.count == self.limit:
+            if self.count == self.limit and length < self.size:
                 self._take((self.free & -self.free).bit_length() - 1)
             room, number = self.size, self.next_number
             self.next_number += 1
@@ -73,17 +77,17 @@ class ByteTokens(dict):
     two other characters, so such words are encoded once and then looked up.
     """
 
-    LIMIT = 400_000
+    LIMIT = 200_000
     _GAPS = re.compile(r" \s|\s ")
     _BREAK = re.compile(r"(?<=\S) (?=\S)")
 
     def __init__(self, ranks_file: str) -> None:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=WHOLE_STRINGS)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.LIMIT:
@@ -160,9 +164,10 @@ def pack_documents(
     ``offset``.  Tokens of a sequence are its pieces by offset, without gaps.
 
     Every task packs the rows it reads, in their order, so nothing is shuffled
-    and a repeated task gives the same sequences.  Null and empty texts are one
-    token long; null and repeated ids are packed like others.
+    and a repeated task gives the same sequences.  Small partitions are read
+    together, ``TASK_BYTES`` of text or more to a task.  Null and empty texts are
+    one token long; null and repeated ids are packed like others.
     """
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        _pack(ranks_file, size, open_sequences), _PACKED
-    )
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES + 1
+    return texts.coalesce(tasks).mapInArrow(_pack(ranks_file, size, open_sequences), _PACKED)

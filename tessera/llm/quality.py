@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.samples import labelled_sample
-from tessera.llm.words import binary_column, span_hashes, text_slices, word_spans
+from tessera.llm.words import binary_column, column_slices, span_hashes, word_spans
 
 DIMENSIONS = 64
 VOCABULARY = 20_000
@@ -114,9 +114,14 @@ def word_vectors(ids: np.ndarray, bounds: np.ndarray, rows: int, rng: np.random.
 
 
 def train_quality_model(texts: list[str], labels: list[int], seed: int = 5, epochs: int = 60) -> QualityModel:
-    """Fit vectors, network and temperature; every fifth text only sets the temperature."""
+    """Fit vectors, network and temperature; every fifth text only sets the temperature.
+
+    Without texts to learn from, every text is as likely good as not.
+    """
     if not texts:
-        raise ValueError("no labelled text to learn from")
+        vectors = np.zeros((SHAPES + 1, DIMENSIONS), dtype=np.float32)
+        layers = [np.zeros(shape, dtype=np.float32) for shape in ((DIMENSIONS + 1, HIDDEN), HIDDEN, (HIDDEN, 1), 1)]
+        return QualityModel(np.zeros(0, dtype=np.uint64), vectors, np.zeros(1), np.ones(1), layers)
     rng = np.random.default_rng(seed)
     raw_texts = [t.encode("utf-8", "replace") for t in texts]
     raw, starts, ends, _ = word_spans(raw_texts)
@@ -177,7 +182,7 @@ def quality_score(spark: SparkSession, model: QualityModel) -> Callable[[Column
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        texts = binary_column(column)
-        return pa.array(np.concatenate([shared.value.score(texts[lo:hi]) for lo, hi in text_slices(texts)] or [np.zeros(0)]))
+        parts = [shared.value.score(binary_column(column[lo:hi])) for lo, hi in column_slices(column)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score

@@ -83,7 +83,7 @@ def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """Learn quality from four fifths of the labelled documents; fold 0 of 5 is held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(_fold("doc_id", 5) != 0)
+    labels = read_table(spark, data_dir, "labels").where(_fold("doc_id", 5) != 0).select("doc_id", "quality")
     return fit_quality_model(docs.join(labels, "doc_id"))
 
 

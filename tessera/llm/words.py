@@ -44,6 +44,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def binary_column(column: pa.Array) -> list[bytes | None]:
+    """The UTF-8 bytes of an Arrow text column."""
+    return column.cast(pa.large_binary()).to_pylist()
+
+
 def text_slices(texts: Sequence[bytes | None], limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Ranges ``[lo, hi)`` of ``texts`` of about ``limit`` bytes each, one text at least."""
     lo = total = 0
@@ -56,17 +61,21 @@ def text_slices(texts: Sequence[bytes | None], limit: int = 4 << 20) -> Iterator
         yield lo, len(texts)
 
 
-def binary_column(column: pa.Array) -> list[bytes | None]:
-    """The UTF-8 bytes of an Arrow text column."""
-    return column.cast(pa.large_binary()).to_pylist()
+def column_slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges ``[lo, hi)`` of a text or binary column with about ``limit`` bytes each, one row at least.
+
+    Taking a column apart before its values become Python objects keeps a
+    worker small, since it holds those of one range at a time.
+    """
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // limit
+    bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part)).tolist()
+    return zip(bounds[:-1], bounds[1:])
 
 
 def batch_slices(batch: pa.RecordBatch, column: int, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``limit`` bytes in one of its text or binary columns."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    part = (np.cumsum(sizes) - sizes) // limit
-    bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
+    for lo, hi in column_slices(batch.column(column), limit):
         yield batch.slice(lo, hi - lo)
 
 

@@ -3,8 +3,9 @@
 Each stage gets the documents that the one before it kept, as a Parquet table,
 and returns those that it keeps with their columns as they were; the last one
 returns token sequences.  Rows with a null ``doc_id`` can't be named as
-duplicates or contaminated and pass those stages; rows that repeat a
-``doc_id`` are judged alike.  An empty table passes as one.
+duplicates or contaminated and pass those stages.  Rows that repeat a
+``doc_id`` are judged alike, and one of those with the same text stays.  An
+empty table passes as one.
 """
 
 from __future__ import annotations
@@ -32,15 +33,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that are in no language for the most part."""
-    found = docs.withColumn("_found", text_language(spark, language_model(spark, sf_dir))("text"))
-    clear = (F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= CLEAR_LANGUAGE)
-    return found.where(clear).drop("_found")
+    found = text_language(spark, language_model(spark, sf_dir))("text")
+    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= CLEAR_LANGUAGE))
 
 
 def keep_first_of_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
     copies = near_duplicates(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(stored(copies, "dropped_copies"), "doc_id", "left_anti").select(docs.columns)
+    first = docs.join(stored(copies, "dropped_copies"), "doc_id", "left_anti").select(docs.columns)
+    loaded_again = stored(first.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated_ids")
+    once = first.join(loaded_again, "doc_id", "left_anti")
+    return once.union(first.join(loaded_again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Operators on the consolidated daily price table.
 
 Input columns: ``ticker, trade_date (timestamp_ntz), adj_close, close, high,
-low, open, volume``.  Resampling to months is an aggregation, never a sort of
-raw rows: Spark combines rows map-side before the shuffle, so a ticker with
-many intraday snapshots reaches the reducers as one partial row per month and
-task.
+low, open, volume``.  Resampling to months is an aggregation: Spark combines
+rows map-side before the shuffle, so a ticker with many intraday snapshots
+reaches the reducers as one partial row per month and task.  The month-end price
+keeps a struct per group, for which Spark sorts the rows within each task first.
 """
 
 from __future__ import annotations

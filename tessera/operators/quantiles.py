@@ -4,10 +4,8 @@ Exact discrete quantiles are computed without gathering the values in one
 task: values are counted per distinct value, range-partitioned, and each
 value's cumulative count is its partition's offset plus a running sum inside
 the partition.  Only one row per partition (the partition totals) and one
-result row ever meet in a single task.  The range exchange is shared by both
-branches of the plan (Spark reuses the exchange), so offsets and running sums
-see the same partitioning; the job checks that the last cumulative count
-equals the total and fails rather than return misaligned ranks.
+result row ever meet in a single task.  The range partitions are checkpointed,
+so offsets and running sums always see the same ones.
 
 Approximate quantiles use Spark's mergeable Greenwald-Khanna sketch
 (``percentile_approx``), one partial sketch per task.
@@ -18,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.workspace import checkpoint_root
+
 QUARTILES = (0.25, 0.75)
 IQR_FACTOR = 1.5
 # Relative rank error of the approximate quartiles (accuracy = 1 / error).
@@ -50,7 +50,9 @@ def discrete_quantiles(
         .groupBy("v")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    ranged = counts.repartitionByRange(parts, "v").select("v", "c", F.spark_partition_id().alias("pid"))
+    # Range bounds are sampled, so both readers must see the same partitions, also after a lost executor.
+    checkpoint_root(df.sparkSession)
+    ranged = counts.repartitionByRange(parts, "v").checkpoint().select("v", "c", F.spark_partition_id().alias("pid"))
     totals = ranged.groupBy("pid").agg(F.sum("c").alias("tot"))
     before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -63,20 +65,12 @@ def discrete_quantiles(
         F.broadcast(offsets), "pid", "inner"
     )
     cum = F.col("off") + F.col("run")
-    row = cumulative.agg(
+    return cumulative.agg(
         *[
             F.min(F.when(cum.cast("double") >= F.lit(float(p)) * F.col("n").cast("double"), F.col("v"))).alias(name)
             for p, name in zip(probs, names)
-        ],
-        F.max(cum).alias("_top"),
-        F.max("n").alias("_n"),
-    )
-    # the last cumulative count equals the total only when offsets and running
-    # sums saw the same range partitions
-    aligned = F.when(
-        F.col("_top") != F.col("_n"), F.raise_error(F.lit("quantile ranks do not line up across partitions"))
+        ]
     )
-    return row.select(*[F.coalesce(aligned, F.col(name)).alias(name) for name in names])
 
 
 def approx_quantiles(

@@ -113,13 +113,13 @@ def split_mixed_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      close_pos: int = pf.CONSOLIDATED_CLOSE_POS) -> DataFrame:
     """Route the mixed feed into price and benchmark records, written as two outputs.
 
-    Returns both kinds together, read back from the two outputs.
+    The feed is parsed once: one write deals the records to the folders
+    ``kind=price`` and ``kind=benchmark``.  Returns both kinds together, read back.
     """
     routed = pf.split_mixed_feed(tables.feed_lines(spark, data_dir), close_pos)
     root = out_dir or work_dir(spark, "mixed_feed")
-    pf.feed_prices(routed).write.mode("overwrite").parquet(f"{root}/prices")
-    pf.feed_benchmark(routed).write.mode("overwrite").parquet(f"{root}/benchmark")
-    return spark.read.parquet(f"{root}/prices").unionByName(spark.read.parquet(f"{root}/benchmark"))
+    routed.write.mode("overwrite").partitionBy("kind").parquet(root)
+    return spark.read.schema(routed.schema).parquet(root).select(routed.columns)
 
 
 def load_price_table(spark: SparkSession, data_dir: str, table: str = "stock_prices",
@@ -127,22 +127,14 @@ def load_price_table(spark: SparkSession, data_dir: str, table: str = "stock_pri
                      quote: str | None = None) -> DataFrame:
     """Bulk-load the consolidated chunks by position into a typed eight-column table.
 
-    Creates the database and the table if absent, then replaces the table's
-    contents with the loaded rows and returns the table.  Pass ``quote`` for
-    chunks whose fields are enclosed in that character.
+    Creates the database and the table if absent, replaces the table's earlier
+    version and returns the table, which later sessions find with
+    :func:`tessera.sources.sinks.named_table`.  Pass ``quote`` for chunks whose
+    fields are enclosed in that character.
     """
     rows = pf.load_consolidated_lines(lines_with_prefix(tables.feed_lines(spark, data_dir), CHUNK_PREFIX), quote)
-    sinks.ensure_database(spark, database)
-    full = f"{database}.{table}"
-    if not spark.catalog.tableExists(full):
-        path = location or work_dir(spark, f"tables/{database}/{table}")
-        spark.createDataFrame([], tables.PRICE_TABLE_SCHEMA).write.mode("overwrite").format("parquet").option(
-            "path", path
-        ).saveAsTable(full)
-    rows.select(*[F.col(f.name).cast(f.dataType) for f in tables.PRICE_TABLE_SCHEMA.fields]).write.insertInto(
-        full, overwrite=True
-    )
-    return spark.table(full)
+    typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in tables.PRICE_TABLE_SCHEMA.fields])
+    return sinks.replace_table(typed, table, location, database)
 
 
 # ---- revisions ---------------------------------------------------------------
@@ -229,7 +221,7 @@ def load_quoted_corrections(spark: SparkSession, data_dir: str, table: str = "pr
                             location: str | None = None) -> DataFrame:
     """Bulk-load correction files, whose quoted company names hold commas, into a typed table."""
     rows = pf.load_correction_lines(tables.correction_lines(spark, data_dir))
-    return sinks.replace_table(rows, table, location or work_dir(spark, f"tables/{table}"))
+    return sinks.replace_table(rows, table, location)
 
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,11 +256,14 @@ def sink_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, sin
 
 
 def materialize_stage(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the monthly mean stage as table ``monthly_stocks`` and return it read back."""
+    """Store the monthly mean stage as table ``monthly_stocks`` and return it read back.
+
+    A later session finds it with :func:`tessera.sources.sinks.named_table`.
+    """
     from tessera.operators.prices import monthly_mean
 
     stage = monthly_mean(tables.daily_prices(spark, data_dir))
-    return sinks.replace_table(stage, "monthly_stocks", location or work_dir(spark, "tables/monthly_stocks"))
+    return sinks.replace_table(stage, "monthly_stocks", location)
 
 
 # --------------------------------------------------------------------------

@@ -5,7 +5,7 @@ from the previous priced month -> one pooled interquartile trim -> mean per
 month -> compounded growth rebased to a base month -> alignment with the
 rebased benchmark.
 
-Plan shape at scale: the month-end price is two hash aggregates that combine
+Plan shape at scale: the month-end price is one aggregate that combines
 map-side; returns need one shuffle by series for the window; the quartile
 fences are a one-row broadcast computed by a distributed exact selection
 (:mod:`tessera.operators.quantiles`); from the cross-sectional mean on, tables
@@ -14,9 +14,9 @@ hold one row per month.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +34,6 @@ from tessera.sources import tables
 from tessera.sources.lines import lines_except_file
 from tessera.sources.workspace import checkpoint_root, work_dir
 
-log = logging.getLogger(__name__)
-
 BASE_MONTH = bm.BASE_MONTH
 COMPARISON_CODE = bm.ADJUSTED_CODE
 BENCHMARK_FILE = "RHPI_NSA.csv"
@@ -158,15 +156,18 @@ def equal_weight_index(spark: SparkSession, data_dir: str, base_month: str = BAS
 
 
 def index_comparison(spark: SparkSession, data_dir: str, base_month: str = BASE_MONTH,
-                     code: str = COMPARISON_CODE, out_dir: str | None = None) -> DataFrame:
-    """The market index next to the rebased benchmark, month by month, written as one CSV."""
+                     code: str = COMPARISON_CODE, out_dir: str | None = None,
+                     report: Callable[[str], None] = print) -> DataFrame:
+    """The market index next to the rebased benchmark, month by month, written as one CSV.
+
+    ``report`` is told the number of months compared, which is counted during the write.
+    """
     index = index_from_returns(_trimmed_panel(spark, data_dir), base_month)
     bench = benchmark_rebased(tables.home_price_index(spark, data_dir), code, base_month)
-    result = _write_and_read(
-        spark, _comparison_rows(compare(index, bench)), out_dir or work_dir(spark, "index_comparison"),
-        COMPARISON_SCHEMA,
-    )
-    log.info("months compared: %d", result.count())
+    written = Observation()
+    rows = _comparison_rows(compare(index, bench)).observe(written, F.count(F.lit(1)).alias("months"))
+    result = _write_and_read(spark, rows, out_dir or work_dir(spark, "index_comparison"), COMPARISON_SCHEMA)
+    report(f"months compared: {written.get['months']}")
     return result
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import benchmark as bm
 from tessera.sources import sinks
 from tessera.sources import tables
-from tessera.sources.workspace import work_dir
 
 MONTHLY_STOCKS_SQL = """
 SELECT ticker,
@@ -70,7 +69,6 @@ def sql_correlation_stages(spark: SparkSession, data_dir: str, code: str = bm.DE
     Returns the final stage: ``ticker, months_correlated, pearson_correlation``
     ordered by r descending (nulls last), then ticker.
     """
-    base = root or work_dir(spark, "tables")
     prices_view = "tessera_stage_prices"
     bench_view = "tessera_stage_benchmark"
     tables.daily_prices(spark, data_dir).createOrReplaceTempView(prices_view)
@@ -85,5 +83,5 @@ def sql_correlation_stages(spark: SparkSession, data_dir: str, code: str = bm.DE
     )
     result = None
     for name, sql in stages:
-        result = sinks.replace_table(spark.sql(sql), name, f"{base}/{database}/{name}", database)
+        result = sinks.replace_table(spark.sql(sql), name, root and f"{root}/{database}/{name}", database)
     return result.orderBy(result.pearson_correlation.desc_nulls_last(), result.ticker)

@@ -13,37 +13,46 @@ handling is a join on ``file_path`` rather than per-file driver logic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import file_name
+from tessera.sources.workspace import stored
 
 
 def read_line_folder(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Read every text file under ``path`` as a line table.
 
-    Each file is read whole (``wholetext``) so that line numbers are exact,
-    then exploded into lines on the executors.  A final ``\\n`` does not start
-    an extra line, and a trailing ``\\r`` stays part of its line, as in the
-    file.  Per-asset price files are small, so one file per row is cheap.
+    Large files are read in splits by several tasks.  A split doesn't know how
+    many lines come before it, so the lines are stored once with their split and
+    their order in it, the lines of each split are counted, and the counts of
+    a file's earlier splits are added to its line numbers.
+
+    Lines end at ``\\n`` alone: a trailing ``\\r`` stays part of its line, a final
+    ``\\n`` starts no other line, and an empty file has no lines.  A byte-order
+    mark at the start of a file may be dropped.
     """
-    reader = spark.read
+    reader = spark.read.option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.regexp_replace("value", r"\n$", "").alias("content"),
+    split = ["file_path", "split_start"]
+    lines = stored(
+        reader.text(path).select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("file_modified"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            # Rises within a split, whose lines one task reads in their order.
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("line"),
+        ),
+        "split_lines",
     )
-    return files.select(
-        "file_path",
-        "file_modified",
-        F.posexplode(F.split("content", "\n", -1)).alias("pos", "line"),
-    ).select(
-        "file_path",
-        "file_modified",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        "line",
+    sizes = lines.groupBy(*split).agg(F.min("row").alias("first_row"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    offset = (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first_row") + 1).alias("offset")
+    offsets = stored(sizes.select(*split, offset), "split_offsets")
+    return lines.join(offsets, split).select(
+        "file_path", "file_modified", (F.col("row") + F.col("offset")).alias("line_no"), "line"
     )
 
 

@@ -31,6 +31,7 @@ from tessera.functions.text import (
     strip_ws,
     trimmed_fields,
 )
+from tessera.sources.workspace import stored
 
 # Header names of a per-asset price file and the column each one fills.
 HEADER_COLUMNS = (
@@ -184,8 +185,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _by_header(lines: DataFrame) -> DataFrame:
-    """Later lines of each file joined to their header positions, fields trimmed."""
-    headers = file_headers(lines)
+    """Later lines of each file joined to their header positions, fields trimmed.
+
+    The headers are stored first, so that Spark knows how few they are and
+    sends them to the lines instead of shuffling those.
+    """
+    headers = stored(file_headers(lines), "file_headers")
     body = lines.where(F.col("line_no") > 1).select(
         "file_path", "file_modified", "line_no", strip_ws("line").alias("_text")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import leading_date
 from tessera.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tessera.functions.text import split_fields, strip_bom, strip_ws, trimmed_fields
+from tessera.sources.workspace import stored
 
 KINDS = ("missing", "bigint", "double", "date", "timestamp", "string")
 
@@ -37,7 +38,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     timestamps ``timestamp``, and everything else is ``string``.
     """
     names = F.transform(split_fields(strip_bom(strip_ws("line"))), lambda n: strip_ws(n))
-    headers = lines.where(F.col("line_no") == 1).select("file_path", names.alias("names"))
+    headers = stored(lines.where(F.col("line_no") == 1).select("file_path", names.alias("names")), "file_headers")
     body = lines.where((F.col("line_no") > 1) & (strip_ws("line") != "")).select("file_path", trimmed_fields("line").alias("fields"))
     values = body.join(headers, "file_path").select("fields", F.posexplode("names").alias("pos", "column_name"))
     kinds = values.select("column_name", F.get("fields", F.col("pos")).alias("text")).select(

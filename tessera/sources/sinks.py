@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tessera.functions.numbers import fixed6, is_finite
-from tessera.sources.workspace import work_dir
+from tessera.sources.workspace import hadoop_path, lasting_dir
 
 DATABASE = "tessera"
+VERSION = "version-"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -81,25 +82,59 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ensure_database(spark: SparkSession, database: str = DATABASE, location: str | None = None) -> None:
-    """Create the database if absent, by default in the shared work folder.
-
-    Without a location the catalog would put the database folder under the
-    warehouse directory, by default relative to the working directory of the
-    Spark driver process.
-    """
-    where = location or work_dir(spark, f"warehouse/{database}.db")
+    """Create the database if absent, by default in a folder of the warehouse."""
+    where = location or lasting_dir(spark, f"{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{where}'")
 
 
-def replace_table(df: DataFrame, name: str, path: str, database: str = DATABASE) -> DataFrame:
-    """Store ``df`` as the named table ``database.name`` at ``path``, replacing any earlier version.
+def _versions(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The highest version number under a table's folder, and its latest complete version."""
+    folder, fs = hadoop_path(spark, path)
+    names = sorted(entry.getPath().getName() for entry in (fs.listStatus(folder) if fs.exists(folder) else ()))
+    names = [name for name in names if name.startswith(VERSION)]
+    complete = [name for name in names if fs.exists(hadoop_path(spark, f"{path}/{name}/_SUCCESS")[0])]
+    return int(names[-1].removeprefix(VERSION)) if names else 0, f"{path}/{complete[-1]}" if complete else None
+
 
-    The table's data lives at an explicit location, so a rerun (in this or a
-    new session) overwrites the files and re-registers the table.  Returns the
-    table as later steps read it.
+def _table_folder(spark: SparkSession, name: str, path: str | None, database: str) -> str:
+    return path or lasting_dir(spark, f"{database}.db/{name}")
+
+
+def _point_to(spark: SparkSession, full: str, version: str) -> DataFrame:
+    """Make the catalog's table ``full`` read one version."""
+    schema = spark.read.parquet(version).schema
+    if spark.catalog.tableExists(full):
+        if spark.table(full).schema == schema:
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(full)
+            return spark.table(full)
+        spark.sql(f"DROP TABLE {full}")
+    spark.catalog.createTable(full, path=version, source="parquet", schema=schema)
+    return spark.table(full)
+
+
+def replace_table(df: DataFrame, name: str, path: str | None = None, database: str = DATABASE) -> DataFrame:
+    """Store ``df`` as the named table ``database.name``, replacing any earlier version.
+
+    Rows go to a new version folder under ``path`` (by default in the
+    warehouse), and the name is pointed there once they are complete.  So
+    readers always find a whole table, and an interrupted write leaves the
+    earlier one in place.  Earlier versions stay on disk for readers that still
+    use them.  A table has one writer at a time.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
-    full = f"{database}.{name}"
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(full)
-    return spark.table(full)
+    folder = _table_folder(spark, name, path, database)
+    version = f"{folder}/{VERSION}{_versions(spark, folder)[0] + 1:06d}"
+    df.write.parquet(version)
+    return _point_to(spark, f"{database}.{name}", version)
+
+
+def named_table(spark: SparkSession, name: str, path: str | None = None, database: str = DATABASE) -> DataFrame:
+    """The latest complete version of a stored table, also in a session whose catalog doesn't know it yet."""
+    folder = _table_folder(spark, name, path, database)
+    latest = _versions(spark, folder)[1]
+    if latest is None:
+        raise FileNotFoundError(f"no complete version of table {database}.{name} under {folder}")
+    ensure_database(spark, database)
+    return _point_to(spark, f"{database}.{name}", latest)

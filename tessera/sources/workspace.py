@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUBDIR = "tessera"
 
@@ -48,3 +48,20 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
 def lasting_dir(spark: SparkSession, name: str) -> str:
     """A folder for ``name`` in the session's warehouse, where later sessions find it again."""
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{_SUBDIR}/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
+
+    What follows reads the files instead of repeating the work, also after an
+    executor is lost, and Spark plans joins with it on its real size.
+    """
+    path = work_dir(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` in the file system that it belongs to, and that file system."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())

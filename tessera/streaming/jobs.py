@@ -254,29 +254,38 @@ def month_end_finalize_stream(spark: SparkSession, prices: DataFrame, sink: str,
 # Stored monthly means refreshed by increments (batch)
 # --------------------------------------------------------------------------
 
-MONTHLY_STOCKS_COLUMNS = ("ticker", "month", "close_sum", "close_count", "monthly_avg_close")
+MONTHLY_STOCKS_COLUMNS = ("ticker", "month", "close_sum", "close_count", "close_min", "close_max", "monthly_avg_close")
+
+
+def _with_mean(sums: DataFrame) -> DataFrame:
+    """Add the mean; closes that are all equal have exactly their own value as mean."""
+    mean = F.when(F.col("close_min") == F.col("close_max"), F.col("close_min")).otherwise(F.col("close_sum") / F.col("close_count"))
+    return sums.select(*MONTHLY_STOCKS_COLUMNS[:-1], mean.alias("monthly_avg_close"))
 
 
 def monthly_sums(prices: DataFrame) -> DataFrame:
-    """Sum and count of usable closes per ticker and ``yyyy-MM`` month, with their mean."""
+    """Sum, count and range of usable closes per ticker and ``yyyy-MM`` month, with their mean."""
     usable = prices.where(F.col("trade_date").isNotNull() & is_finite("close"))
     sums = usable.groupBy("ticker", month_text("trade_date").alias("month")).agg(
-        F.sum("close").alias("close_sum"), F.count(F.lit(1)).alias("close_count")
+        F.sum("close").alias("close_sum"),
+        F.count(F.lit(1)).alias("close_count"),
+        F.min("close").alias("close_min"),
+        F.max("close").alias("close_max"),
     )
-    return sums.select(*MONTHLY_STOCKS_COLUMNS[:4], (F.col("close_sum") / F.col("close_count")).alias("monthly_avg_close"))
+    return _with_mean(sums)
 
 
 def _add_increment(stored: DataFrame, inc: DataFrame) -> DataFrame:
     keys = ["ticker", "month"]
     touched = stored.join(inc.select(*keys), keys, "left_semi")
     untouched = stored.join(inc.select(*keys), keys, "left_anti")
-    both = touched.alias("s").join(inc.alias("i"), keys, "full_outer")
-    total_sum = F.coalesce(F.col("s.close_sum"), F.lit(0.0)) + F.coalesce(F.col("i.close_sum"), F.lit(0.0))
-    total_n = F.coalesce(F.col("s.close_count"), F.lit(0)) + F.coalesce(F.col("i.close_count"), F.lit(0))
-    merged = both.select(*keys, total_sum.alias("close_sum"), total_n.alias("close_count")).withColumn(
-        "monthly_avg_close", F.col("close_sum") / F.col("close_count")
+    merged = touched.unionByName(inc).groupBy(*keys).agg(
+        F.sum("close_sum").alias("close_sum"),
+        F.sum("close_count").alias("close_count"),
+        F.min("close_min").alias("close_min"),
+        F.max("close_max").alias("close_max"),
     )
-    return untouched.unionByName(merged)
+    return untouched.unionByName(_with_mean(merged))
 
 
 def refresh_monthly_stocks(increment: DataFrame, table: str) -> DataFrame:
@@ -284,7 +293,7 @@ def refresh_monthly_stocks(increment: DataFrame, table: str) -> DataFrame:
 
     Only the months (partitions) the increment touches are rewritten; within
     them, ticker-months the increment does not touch keep their stored rows,
-    and touched ones add the increment's sum and count.  Returns the table.
+    and touched ones add the increment's sums.  Returns the table.
     """
     inc = monthly_sums(increment)
     upsert_partitions(inc, table, ["ticker", "month"], "month", merge=_add_increment)

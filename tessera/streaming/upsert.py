@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.workspace import hadoop_path
+
 # Spark skips folders with a leading underscore when it reads the table.
 LOG_FOLDER = "_upserts"
 _APPLIED = "_APPLIED"
@@ -41,12 +43,6 @@ def replace_rows(stored: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     return kept.unionByName(updates)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    """A path of the table's file system, and that file system."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
 def _replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
     # adaptive execution sizes the write tasks per partition value: small
     # months share a task and file, large ones are split over several
@@ -61,11 +57,11 @@ def _replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
 
 def finish_interrupted_upsert(spark: SparkSession, path: str, partition_col: str) -> None:
     """Put partitions in place that an interrupted upsert had logged in full."""
-    folder, fs = _hadoop_path(spark, f"{path}/{LOG_FOLDER}")
+    folder, fs = hadoop_path(spark, f"{path}/{LOG_FOLDER}")
     for entry in fs.listStatus(folder) if fs.exists(folder) else ():
         log = entry.getPath().toString()
-        applied = _hadoop_path(spark, f"{log}/{_APPLIED}")[0]
-        if fs.exists(_hadoop_path(spark, f"{log}/_SUCCESS")[0]) and not fs.exists(applied):
+        applied = hadoop_path(spark, f"{log}/{_APPLIED}")[0]
+        if fs.exists(hadoop_path(spark, f"{log}/_SUCCESS")[0]) and not fs.exists(applied):
             _replace_partitions(spark.read.parquet(log), path, partition_col)
             fs.create(applied).close()
 
@@ -96,5 +92,5 @@ def upsert_partitions(
     log = f"{path}/{LOG_FOLDER}/{uuid.uuid4().hex}"
     merged.write.parquet(log)
     _replace_partitions(spark.read.schema(merged.schema).parquet(log), path, partition_col)
-    made, fs = _hadoop_path(spark, log)
+    made, fs = hadoop_path(spark, log)
     fs.delete(made, True)

@@ -40,12 +40,10 @@ def test_exact_quantiles_match_percentile_disc(spark):
     assert (ours.q1, ours.q3) == (builtin.a, builtin.b)
 
 
-def test_range_exchange_is_shared(spark):
+def test_ranges_are_read_from_one_checkpoint(spark):
     df = spark.range(1000).selectExpr("cast(id % 97 as double) as x")
-    q = qt.discrete_quantiles(df, "x")
-    q.collect()
-    text = plan_text(q)
-    assert "ReusedExchange" in text, "both branches must read one range exchange"
+    text = plan_text(qt.discrete_quantiles(df, "x"))
+    assert "rangepartitioning" not in text and "Scan ExistingRDD" in text, "both branches must read the same stored ranges"
 
 
 def test_approx_quartiles_within_rank_error(spark):

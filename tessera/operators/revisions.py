@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import month_text
+from tessera.sources.workspace import stored
 
 VALUES = ("adj_close", "close", "high", "low", "open", "volume")
 
@@ -56,3 +57,36 @@ def delivery_changes(rows: DataFrame) -> DataFrame:
         .where(F.struct(*delivery) > F.col("_first"))
         .select("ticker", "file_path", "month", "days_changed", *[f"changed_{c}" for c in VALUES], "mean_before", "mean_after")
     )
+
+
+def delivered_days(rows: DataFrame) -> DataFrame:
+    """The last line of every ticker, day and file, with the file's path and time.
+
+    Rows without a ticker or date are ignored.  A file's time is its latest
+    ``file_modified``.  Output: ``ticker, trade_date``, the :data:`VALUES`,
+    ``source_path, valid_from``.
+    """
+    times = stored(rows.groupBy("file_path").agg(F.max("file_modified").alias("valid_from")), "file_times")
+    last = (
+        rows.where(F.col("ticker").isNotNull() & F.col("trade_date").isNotNull())
+        .groupBy("ticker", "trade_date", "file_path")
+        .agg(F.max_by(F.struct(*VALUES), "line_no").alias("now"))
+    )
+    return last.join(times, "file_path").select(
+        "ticker", "trade_date", *[f"now.{c}" for c in VALUES], F.col("file_path").alias("source_path"), "valid_from"
+    )
+
+
+def price_versions(days: DataFrame) -> DataFrame:
+    """Every version of each ticker and day, with the time from and to which it held.
+
+    ``days`` has rows as from :func:`delivered_days`.  A row that repeats the values
+    before it opens no version, so versions may be put in again with later
+    rows: the result is that of all rows at once.
+    """
+    in_order = Window.partitionBy("ticker", "trade_date").orderBy("valid_from", "source_path")
+    now = F.struct(*VALUES)
+    opened = days.select("*", now.alias("now"), F.lag(now).over(in_order).alias("before")).where(
+        F.col("before").isNull() | ~F.col("now").eqNullSafe(F.col("before"))
+    )
+    return opened.withColumn("valid_to", F.lead("valid_from").over(in_order)).drop("now", "before")

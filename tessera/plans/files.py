@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import series_first_dot, series_stem
-from tessera.operators.revisions import delivery_changes
+from tessera.operators.revisions import delivered_days, delivery_changes, price_versions as versions_of
 from tessera.plans import sql_fragments as sq
 from tessera.sources import price_files as pf
 from tessera.sources import sinks
@@ -229,9 +229,35 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Deliveries are the per-asset files and the correction files.
     """
+    return delivery_changes(_delivered(spark, data_dir))
+
+
+def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the per-asset files and of the correction files together."""
     delivered = pf.parse_price_files(_asset_lines(spark, data_dir))
     corrected = pf.load_correction_lines(tables.correction_lines(spark, data_dir)).select(delivered.columns)
-    return delivery_changes(delivered.unionByName(corrected))
+    return delivered.unionByName(corrected)
+
+
+def extend_versions(rows: DataFrame, table: str) -> None:
+    """Add the rows of later files to the table of price versions at ``table``, rewriting the months they touch."""
+    days = delivered_days(rows).withColumn("month", F.date_format("trade_date", "yyyy-MM"))
+
+    def merge(kept: DataFrame, new: DataFrame) -> DataFrame:
+        return versions_of(kept.unionByName(new).drop("valid_to"))
+
+    upsert_partitions(versions_of(days), table, ["ticker", "trade_date", "source_path"], "month", merge)
+
+
+def price_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each daily price with the time it held, to repeat an analysis on the data as known then.
+
+    The versions are a stored table in ``out_dir``, by default in the warehouse.
+    Files that it already holds change nothing in it.
+    """
+    path = out_dir or lasting_dir(spark, f"price_versions/{_folder_key(data_dir)}")
+    extend_versions(_delivered(spark, data_dir), path)
+    return spark.read.parquet(path).select(*REVISION_COLUMNS, "source_path", "valid_from", "valid_to")
 
 
 def infer_folder_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,9 @@ class ByteTokens(dict):
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=WHOLE_STRINGS)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        if any(map(text.__contains__, WHOLE_STRINGS)):
+            return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.LIMIT:

@@ -1,9 +1,11 @@
 """Nearest vectors by inner product, with candidates given up after a few dimensions.
 
 Vectors lie in lists around learned centres, and a query looks into the lists
-nearest to it.  All vectors are turned by one random rotation, after which any
-part of their dimensions stands for the rest.  Within a list, inner products
-are summed over one block of dimensions at a time; after each block a
+nearest to it.  Large tables have more lists, and how many of them a query needs
+is measured on a sample: few where vectors form clusters, most where they don't.
+All vectors are turned by one random rotation, after which any part of their
+dimensions stands for the rest.  Within a list, inner products are summed over
+one block of dimensions at a time, for many queries at once; after each block a
 hypothesis test drops the candidates whose remaining dimensions can hardly lift
 them among the best.
 """
@@ -18,14 +20,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LISTS = 32
-PROBES = 24
-BLOCK_DIMENSIONS = 16
+SAMPLE_ROWS = 20_000
+LIST_ROWS, QUERY_ROWS = 50_000, 5_000
+# The sample gives each centre 40 rows at least; lists of larger tables are split at random.
+MIN_LISTS, MAX_LISTS = 32, SAMPLE_ROWS // 40
+# Sampled queries look into as many lists as hold this share of their neighbours.
+RECALL = 0.97
+RECALL_QUERIES = 250
+
+BLOCK_DIMENSIONS = 32
 # A candidate is dropped if its other dimensions would have to differ by more
 # than this many standard deviations to bring it among the best.
 DOUBT = 2.5
-SAMPLE_ROWS = 20_000
-LIST_ROWS, QUERY_ROWS = 50_000, 5_000
+# Once fewer candidates than this share are left, they are followed one by one.
+FEW = 0.25
+# Pairs of query and candidate that are in memory at once.
+SCAN_PAIRS, EXACT_PAIRS = 1 << 16, 1 << 14
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -41,7 +51,7 @@ class ListIndex:
         return np.argsort(-(unit @ self.centres.T), axis=1, kind="stable")[:, :n]
 
 
-def train_index(sample: np.ndarray, lists: int = LISTS, rounds: int = 10, seed: int = 3) -> ListIndex:
+def train_index(sample: np.ndarray, lists: int = MIN_LISTS, rounds: int = 10, seed: int = 3) -> ListIndex:
     """A random rotation, and centres of directions by k-means on ``sample``."""
     rng = np.random.default_rng(seed)
     rotation, _ = np.linalg.qr(rng.standard_normal((sample.shape[1], sample.shape[1])))
@@ -56,33 +66,83 @@ def train_index(sample: np.ndarray, lists: int = LISTS, rounds: int = 10, seed:
     return ListIndex(rotation, centres)
 
 
-def scan(query: np.ndarray, vectors: np.ndarray, tails: np.ndarray, k: int) -> np.ndarray:
-    """Rows of ``vectors`` that may be among the ``k`` with the largest inner product with ``query``.
+def lists_to_search(index: ListIndex, sample: np.ndarray, k: int, recall: float = RECALL) -> int:
+    """How many lists hold the share ``recall`` of the ``k`` nearest vectors of sampled queries.
+
+    The whole table is denser than its sample, so its neighbours lie nearer and
+    are found no less often.
+    """
+    if len(sample) <= k + 1:
+        return len(index.centres)
+    asked = sample[:RECALL_QUERIES]
+    products = asked @ sample.T
+    np.fill_diagonal(products, -np.inf)
+    near = np.argpartition(-products, k - 1, axis=1)[:, :k]
+    own = index.nearest_lists(sample, 1)[:, 0]
+    place = np.argsort(index.nearest_lists(asked, len(index.centres)), axis=1)
+    return int(np.quantile(np.take_along_axis(place, own[near], axis=1), recall, method="higher")) + 1
+
+
+def tail_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The length of each vector, and of what is left of it after each block of dimensions."""
+    squares = np.cumsum((vectors**2)[:, ::-1], axis=1)[:, ::-1]
+    return np.sqrt(squares[:, ::BLOCK_DIMENSIONS])
 
-    ``tails`` holds the length of each vector and of what is left of it after
-    each block of dimensions.
+
+def scan(queries: np.ndarray, vectors: np.ndarray, tails: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a vector that may be among the query's ``k`` largest inner products.
+
+    Returns row numbers of both, in order of the query; ``tails`` holds the
+    ``tail_lengths`` of ``vectors``.
     """
-    alive = np.arange(len(vectors))
-    sums = np.zeros(len(vectors))
-    for b, lo in enumerate(range(0, len(query), BLOCK_DIMENSIONS)):
+    asked = tail_lengths(queries)
+    (n, dims), few = vectors.shape, False
+    q, v = np.ogrid[: len(queries), :n]
+    sums, alive = np.zeros((len(queries), n)), np.ones((len(queries), n), dtype=bool)
+    for b, lo in enumerate(range(0, dims, BLOCK_DIMENSIONS)):
         hi = lo + BLOCK_DIMENSIONS
-        sums = sums + vectors[alive, lo:hi] @ query[lo:hi]
-        left = len(query) - hi
-        if left <= 0 or len(alive) <= k:
+        if few:
+            sums = sums + np.einsum("ij,ij->i", queries[q, lo:hi], vectors[v, lo:hi])
+        else:
+            sums = sums + queries[:, lo:hi] @ vectors[:, lo:hi].T
+        left = dims - hi
+        if left <= 0 or n <= k:
             continue
-        # The k that lead so far set the bar with their full products.
-        lead = np.argpartition(-sums, k - 1)[:k]
-        bar = (vectors[alive[lead]] @ query).min()
-        rest = tails[alive, b + 1]
-        seen = np.sqrt(np.maximum(tails[alive, 0] ** 2 - rest**2, 0)) * np.linalg.norm(query[:hi])
+        if not few:
+            # The k that lead so far set the bar with their full products.
+            lead = np.argpartition(-sums, k - 1, axis=1)[:, :k]
+            bar = np.einsum("qd,qkd->qk", queries, vectors[lead]).min(axis=1)
+            leads = np.zeros_like(alive)
+            np.put_along_axis(leads, lead, True, axis=1)
+        rest, rest_asked = tails[v, b + 1], asked[q, b + 1]
+        seen = np.sqrt(np.maximum(tails[:, 0] ** 2 - tails[:, b + 1] ** 2, 0))[v] * np.sqrt(np.maximum(asked[:, 0] ** 2 - asked[:, b + 1] ** 2, 0))[q]
         # After a random rotation, the angle in the dimensions seen foretells that in the others.
         cosine = np.clip(sums / np.maximum(seen, 1e-300), -1, 1)
         doubt = DOUBT * np.sqrt((1 - cosine**2) * (1 / hi + 1 / left))
-        most = sums + rest * np.linalg.norm(query[hi:]) * np.minimum(cosine + doubt, 1)
-        keep = most >= bar - 1e-9 * abs(bar)
-        keep[lead] = True
-        alive, sums = alive[keep], sums[keep]
-    return alive
+        most = sums + rest * rest_asked * np.minimum(cosine + doubt, 1)
+        keep = (most >= (bar - 1e-9 * np.abs(bar))[q]) | leads
+        if few:
+            q, v, sums, leads = q[keep], v[keep], sums[keep], leads[keep]
+            continue
+        alive = (alive & keep) | leads
+        few = np.count_nonzero(alive) < FEW * alive.size
+        if few:
+            q, v = np.nonzero(alive)
+            sums, leads = sums[q, v], leads[q, v]
+    # Rounding differs from that of the exact products, so what is about as good stays too.
+    slack = 1e-9 * asked[:, 0] * tails[:, 0].max()
+    if not few:
+        if n > k:
+            sums[~alive] = -np.inf
+            alive &= sums >= np.partition(sums, n - k, axis=1)[:, n - k, None] - slack[:, None]
+        q, v = np.nonzero(alive)
+        sums = sums[q, v]
+    order = np.lexsort((-sums, q))
+    q, v, sums = q[order], v[order], sums[order]
+    bounds = np.searchsorted(q, np.arange(len(queries) + 1))
+    last = sums[np.minimum(bounds[:-1] + k, bounds[1:]) - 1]
+    near = sums >= (last - slack)[q]
+    return q[near], v[near]
 
 
 def _search(k: int, rotation: np.ndarray):
@@ -91,27 +151,32 @@ def _search(k: int, rotation: np.ndarray):
         if not queries.num_rows or not rows.num_rows:
             return none
         wanted, given = _matrix(queries["query"]), _matrix(rows["vector"])
-        ids = rows["vec_id"].to_numpy()
+        query_ids, ids = queries["query_id"].to_numpy(), rows["vec_id"].to_numpy()
         turned = given @ rotation
-        squares = np.cumsum((turned**2)[:, ::-1], axis=1)[:, ::-1]
-        tails = np.sqrt(squares[:, ::BLOCK_DIMENSIONS])
+        tails = tail_lengths(turned)
+        step = max(1, SCAN_PAIRS // len(given))
         parts = []
-        for query_id, query in zip(queries["query_id"].to_numpy(), wanted):
+        for lo in range(0, len(wanted), step):
             # One more than asked for, since the query may find itself.
-            near = scan(query @ rotation, turned, tails, k + 1)
-            near = near[ids[near] != query_id]
-            scores = exact_products(given[near], query)
-            best = np.lexsort((ids[near], -scores))[:k]
-            parts.append((np.full(len(best), query_id), ids[near][best], scores[best]))
-        query_ids, vec_ids, scores = map(np.concatenate, zip(*parts))
-        return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
+            q, v = scan(wanted[lo : lo + step] @ rotation, turned, tails, k + 1)
+            q = q + lo
+            others = ids[v] != query_ids[q]
+            q, v = q[others], v[others]
+            cuts = range(0, len(q), EXACT_PAIRS)
+            scores = np.concatenate([np.zeros(0), *(exact_products(given[v[c : c + EXACT_PAIRS]], wanted[q[c : c + EXACT_PAIRS]]) for c in cuts)])
+            order = np.lexsort((ids[v], -scores, q))
+            q, v, scores = q[order], v[order], scores[order]
+            best = np.arange(len(q)) - np.searchsorted(q, q) < k
+            parts.append((query_ids[q[best]], ids[v[best]], scores[best]))
+        found, vec_ids, scores = map(np.concatenate, zip(*parts))
+        return pa.table({"query_id": found, "vec_id": vec_ids, "score": scores})
 
     return run
 
 
-def exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products added up in the order of the dimensions, so equal vectors always tie."""
-    return np.cumsum(vectors * query, axis=1)[:, -1] if len(vectors) else np.zeros(0)
+def exact_products(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Inner products of rows, added up in the order of the dimensions, so equal vectors always tie."""
+    return np.cumsum(vectors * queries, axis=1)[:, -1]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -131,7 +196,7 @@ def nearest_vectors(
     k: int = 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    probes: int = PROBES,
+    recall: float = RECALL,
 ) -> DataFrame:
     """For each row that ``is_query`` marks, the ``k`` other rows found with the largest inner products.
 
@@ -140,8 +205,9 @@ def nearest_vectors(
     vectors, those with a null or non-finite component and rows with a null id
     take no part, nor do vectors of another length than most have.
 
-    The index is learned from at most ``SAMPLE_ROWS`` rows; all rows are
-    entered.  Lists and their queries are dealt in blocks of bounded size.
+    The index is learned from at most ``SAMPLE_ROWS`` rows, and so is the number
+    of lists that a query needs for the share ``recall`` of its neighbours; all
+    rows are entered.  Lists and their queries are dealt in blocks of bounded size.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col(id_col).isNotNull() & usable(vector_col)).select(
@@ -152,7 +218,9 @@ def nearest_vectors(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == common["n"])
     sample = rows.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
-    index = train_index(_matrix(sample["vector"]))
+    learned = _matrix(sample["vector"])
+    index = train_index(learned, min(max(MIN_LISTS, common["count"] // LIST_ROWS), MAX_LISTS))
+    probes = lists_to_search(index, learned, k, recall)
     shared = spark.sparkContext.broadcast(index)
 
     def lists_of(n: int):

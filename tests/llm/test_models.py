@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm import language, queries
-from tessera.llm.neighbours import nearest_vectors
+from tessera.llm.neighbours import exact_products, lists_to_search, nearest_vectors, scan, tail_lengths, train_index
 from tessera.llm.words import word_hashes
 
 
@@ -66,3 +66,31 @@ def test_neighbours_against_all_products(spark):
     assert set(got) == set(range(0, 1500, 20)) and hits / (10 * len(got)) >= 0.9
     assert got[100] == list(range(101, 111))
     assert nearest_vectors(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_a_scan_keeps_the_best_of_long_tied_and_few_vectors():
+    rng = np.random.default_rng(5)
+    for n, dims, k in ((3000, 256, 10), (500, 64, 20), (40, 7, 39), (5, 64, 20)):
+        # Lengths differ a thousandfold, and every fourth vector is one and the same.
+        vectors = rng.standard_normal((n, dims)) * 10 ** rng.uniform(-1, 2, (n, 1))
+        vectors[::4] = vectors[0]
+        queries = np.concatenate((vectors[:3], -vectors[3:5], rng.standard_normal((5, dims))))
+        q, v = scan(queries, vectors, tail_lengths(vectors), k)
+        found = 0
+        for i, query in enumerate(queries):
+            scores = exact_products(vectors, query)
+            kept = np.sort(scores[v[q == i]])[::-1]
+            assert len(kept) >= min(k, n)
+            found += np.isclose(kept[:k], np.sort(scores)[::-1][:k]).mean()
+        assert found / len(queries) >= 0.95
+    # All vectors tied with the best stay, since their ids decide.
+    q, v = scan(vectors[:1], np.repeat(vectors[:1], 90, axis=0), tail_lengths(np.repeat(vectors[:1], 90, axis=0)), 20)
+    assert len(v) == 90
+
+
+def test_clustered_vectors_need_few_lists():
+    rng = np.random.default_rng(6)
+    clustered = rng.standard_normal((32, 24))[rng.integers(0, 32, 4000)] + 0.05 * rng.standard_normal((4000, 24))
+    spread = rng.standard_normal((4000, 24))
+    few, many = (lists_to_search(train_index(x), x, 20) for x in (clustered, spread))
+    assert few <= 4 < 12 < many <= 32

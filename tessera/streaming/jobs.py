@@ -288,15 +288,18 @@ def _add_increment(stored: DataFrame, inc: DataFrame) -> DataFrame:
     return untouched.unionByName(_with_mean(merged))
 
 
-def refresh_monthly_stocks(increment: DataFrame, table: str) -> DataFrame:
+def refresh_monthly_stocks(increment: DataFrame, table: str, increment_id: str | None = None) -> DataFrame:
     """Merge newly landed price rows into the stored monthly means at ``table``.
 
     Only the months (partitions) the increment touches are rewritten; within
     them, ticker-months the increment does not touch keep their stored rows,
     and touched ones add the increment's sums.  Returns the table.
+
+    An increment with an ``increment_id``, such as the name of its delivery,
+    counts once, however often it is sent.
     """
     inc = monthly_sums(increment)
-    upsert_partitions(inc, table, ["ticker", "month"], "month", merge=_add_increment)
+    upsert_partitions(inc, table, ["ticker", "month"], "month", merge=_add_increment, update_id=increment_id)
     return increment.sparkSession.read.parquet(table).select(*MONTHLY_STOCKS_COLUMNS)
 
 

@@ -9,12 +9,17 @@ partitions are never read or written.
 Replacing partitions is not atomic.  If it is interrupted, the complete new
 partitions are still in the log, and the next upsert puts them in place before
 it reads the table.  A table has one writer at a time.
+
+Updates that add to stored values must not be applied twice.  Such an update
+gets an id, of which an empty file in the log folder stays behind; when it is
+sent again, after an interruption or by mistake, nothing happens.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,31 +71,53 @@ def finish_interrupted_upsert(spark: SparkSession, path: str, partition_col: str
             fs.create(applied).close()
 
 
+def was_applied(spark: SparkSession, path: str, update_id: str) -> bool:
+    """Whether the table at ``path`` already holds the update of this id."""
+    folder, fs = hadoop_path(spark, f"{path}/{LOG_FOLDER}")
+    logs = [entry.getPath() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
+    named = [log.toString() for log in logs if log.getName().partition(".")[2] == quote(update_id, safe="")]
+    return any(fs.exists(hadoop_path(spark, f"{log}/{_APPLIED}")[0]) for log in named)
+
+
 def upsert_partitions(
     updates: DataFrame,
     path: str,
     keys: list[str],
     partition_col: str,
     merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    update_id: str | None = None,
 ) -> None:
     """Merge ``updates`` into the table at ``path`` by ``keys``, rewriting touched partitions only.
 
     ``merge(stored, updates)`` combines the stored rows of the touched
     partitions with the updates; by default an update replaces the stored row
     with the same key.  Replacing with absolute values is idempotent, so a
-    micro-batch replayed after a failure leaves the same table.
+    micro-batch replayed after a failure leaves the same table.  Any other
+    ``merge`` needs an ``update_id`` for that: an id is applied once.
     """
     spark = updates.sparkSession
     finish_interrupted_upsert(spark, path, partition_col)
+    if update_id is not None and was_applied(spark, path, update_id):
+        return
     current = read_table_or_none(spark, path)
-    if current is None:
+    if current is None and update_id is None:
         _replace_partitions(updates, path, partition_col)
         return
-    touched = updates.select(partition_col).distinct()
-    stored = current.join(touched, partition_col, "left_semi")
-    merged = (merge or (lambda s, u: replace_rows(s, u, keys)))(stored, updates.select(*current.columns))
+    merged = updates
+    if current is not None:
+        touched = updates.select(partition_col).distinct()
+        stored = current.join(touched, partition_col, "left_semi")
+        merged = (merge or (lambda s, u: replace_rows(s, u, keys)))(stored, updates.select(*current.columns))
     log = f"{path}/{LOG_FOLDER}/{uuid.uuid4().hex}"
+    if update_id is not None:
+        log += f".{quote(update_id, safe='')}"
     merged.write.parquet(log)
     _replace_partitions(spark.read.schema(merged.schema).parquet(log), path, partition_col)
     made, fs = hadoop_path(spark, log)
-    fs.delete(made, True)
+    if update_id is None:
+        fs.delete(made, True)
+        return
+    written = [entry.getPath() for entry in fs.listStatus(made)]
+    fs.create(hadoop_path(spark, f"{log}/{_APPLIED}")[0]).close()
+    for part in written:
+        fs.delete(part, True)

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tessera.streaming import upsert
+from tessera.streaming.jobs import refresh_monthly_stocks
 
 COLUMNS = "ticker string, value int, month string"
 
@@ -45,3 +46,30 @@ def test_interrupted_upsert_is_finished_by_the_next(spark, tmp_out, monkeypatch)
     put(("C", 7, "2000-01"))
     put(("A", 8, "2000-01"))
     assert ("A", 8, "2000-01") in _rows(spark, path) and ("C", 7, "2000-01") in _rows(spark, path)
+
+
+def test_a_named_increment_counts_once(spark, tmp_out, monkeypatch):
+    table = f"{tmp_out}/means"
+
+    def send(name, *closes):
+        rows = spark.createDataFrame([("A", f"2000-01-{d:02}", float(c)) for d, c in enumerate(closes, 3)], "ticker string, day string, close double")
+        found = refresh_monthly_stocks(rows.selectExpr("ticker", "to_date(day) as trade_date", "close"), table, name)
+        return [(r.close_count, r.monthly_avg_close) for r in found.collect()]
+
+    assert send("day/1", 10, 20) == [(2, 15.0)]
+    assert send("day/1", 10, 20) == [(2, 15.0)]
+    assert send("day/1.b", 30) == [(3, 20.0)]
+
+    # An increment that is interrupted while its partitions are replaced is sent again.
+    replace = upsert._replace_partitions
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(upsert, "_replace_partitions", stop)
+    with pytest.raises(RuntimeError):
+        send("day/2", 60)
+    monkeypatch.setattr(upsert, "_replace_partitions", replace)
+    assert send("day/2", 60) == [(4, 30.0)]
+    assert send("day/2", 60) == send("day/1", 10, 20) == [(4, 30.0)]
+    assert send(None, 30) == [(5, 30.0)]

@@ -203,7 +203,8 @@ def nearest_vectors(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner
     product in double precision; ties go to the smaller id.  Null or zero
     vectors, those with a null or non-finite component and rows with a null id
-    take no part, nor do vectors of another length than most have.
+    take no part, nor do vectors of another length than most have.  Ids should be
+    unique: queries that share one share its ``k`` places, where neighbours repeat.
 
     The index is learned from at most ``SAMPLE_ROWS`` rows, and so is the number
     of lists that a query needs for the share ``recall`` of its neighbours; all

@@ -4,10 +4,12 @@ All of it is DataFrame and SQL functions.  A window has as many words as a
 benchmark item.  Only windows that begin with a shingle of some item of their
 length are looked at: sliding any other window on to its first shared shingle
 loses no shared shingle and may gain some.  The fingerprints of windows and
-items are compared through blocks: fingerprints within ``RADIUS`` bits differ
-by at most one bit in at least one of eight blocks, so items are entered under
-every block value within one bit and windows under their own.  Pairs within
-the radius are confirmed on their weighted shingles.
+items are compared through blocks: fingerprints that differ by up to 15 bits
+differ by at most one bit in at least one of eight blocks, so items are entered
+under every block value within one bit and windows under their own.  Both are
+entered together with a shingle, a window's first and each of an item's, so only
+pairs that share one meet, however large the benchmark is.  Pairs that meet are
+confirmed on their weighted shingles.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ from tessera.sources.workspace import stored
 BITS = 64
 BLOCKS = 8
 BLOCK_BITS = BITS // BLOCKS
-# Two fingerprints that differ by two bits or more in every block differ by 16.
-RADIUS = 2 * BLOCKS - 1
+# Pairs that meet are confirmed up to this many differing bits.  Where a ninth of the
+# words differ, which is the most at a similarity of 0.8, about 10 bits do, and
+# more than 24 in less than one pair of a million; unrelated texts differ by 32.
+FARTHEST = 24
 # Benchmark shingles that are sent to all executors at once, about 10 MB; a
 # larger benchmark is looked for in several passes over the documents.
 SHINGLES_AT_ONCE = 500_000
@@ -36,7 +40,7 @@ def word_hashes(text: str) -> Column:
 
 
 def shingle_hashes(words: str, size: int) -> Column:
-    """The hash of every run of ``size`` elements of an array column; empty if there are fewer."""
+    """The hash of every run of ``size`` elements of an array column; none if there are fewer."""
     last = F.size(words) - size + 1
     runs = F.transform(
         F.sequence(F.lit(0), F.greatest(last, F.lit(1)) - 1),
@@ -45,6 +49,12 @@ def shingle_hashes(words: str, size: int) -> Column:
     return F.when(last > 0, runs).otherwise(F.array().cast("array<bigint>"))
 
 
+def shingles_or_whole(words: str, size: int) -> Column:
+    """Like ``shingle_hashes``, but an array of fewer elements is one shingle as a whole."""
+    # The hash of an array is that of its elements as separate arguments.
+    return F.when(F.size(words) < size, F.array(F.xxhash64(words))).otherwise(shingle_hashes(words, size))
+
+
 def simhash(features: str) -> Column:
     """The 64-bit SimHash of an array of hashes; repeated features weigh more."""
 
@@ -99,23 +109,31 @@ def contaminated_passages(
     ``first_word`` (from 0, of the best window, the earliest of equals),
     ``n_words`` and ``similarity``.  Documents without a passage have no row.
 
-    Words are runs of letters and digits in lower case.  Items with fewer than
-    ``shingle_words`` words have no shingle and are not looked for; a null or
-    empty text on either side matches nothing, nor does a row with a null id.
+    Words are runs of letters and digits in lower case.  An item with fewer than
+    ``shingle_words`` words is one shingle, found where all its words stand in a
+    row; leave items out of ``benchmark`` that are too common to tell anything.
+    A null or empty text on either side matches nothing, nor does a row with a null id.
     Equal items each get a row, as does each of several rows of one document id,
     merged by that id.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), word_hashes(item_text_col).alias("hashes")).where(
-        F.col("item_id").isNotNull() & (F.size("hashes") >= shingle_words)
+        F.col("item_id").isNotNull() & (F.size("hashes") > 0)
     )
     items = stored(
-        items.select("item_id", F.size("hashes").alias("n_words"), "hashes", shingle_hashes("hashes", shingle_words).alias("shingles")),
+        items.select("item_id", F.size("hashes").alias("n_words"), "hashes", shingles_or_whole("hashes", shingle_words).alias("shingles")),
         "benchmark_items",
     )
     starts = stored(items.select("n_words", F.explode("shingles").alias("shingle")).distinct(), "benchmark_shingles")
 
     texts = docs.select(F.col(id_col).alias("id"), word_hashes(text_col).alias("hashes")).where("id is not null")
-    places = texts.select("id", "hashes", F.posexplode(shingle_hashes("hashes", shingle_words)).alias("first_word", "shingle"))
+    short = [row.n_words for row in items.where(F.col("n_words") < shingle_words).select("n_words").distinct().collect()]
+    places = reduce(
+        DataFrame.union,
+        [
+            texts.select("id", "hashes", F.posexplode(shingle_hashes("hashes", size)).alias("first_word", "shingle"))
+            for size in (shingle_words, *short)
+        ],
+    )
     blocks = -(-starts.count() // SHINGLES_AT_ONCE) or 1
     found = [
         places.join(F.broadcast(starts.where(F.pmod(F.xxhash64("shingle"), F.lit(blocks)) == block)), "shingle").select(
@@ -127,18 +145,21 @@ def contaminated_passages(
     # The same passage may stand in very many documents; it is fingerprinted once.
     passages = windows.groupBy("window").agg(F.first("n_words").alias("n_words"), F.first("hashes").alias("hashes"))
     passages = stored(
-        passages.select("window", "n_words", simhash("hashes").alias("print"), shingle_hashes("hashes", shingle_words).alias("shingles")),
+        passages.select("window", "n_words", simhash("hashes").alias("print"), shingles_or_whole("hashes", shingle_words).alias("shingles")),
         "passages",
     )
-    prints = items.withColumn("item_print", simhash("hashes"))
+    prints = items.select(
+        "item_id", "n_words", simhash("hashes").alias("item_print"), F.explode(F.array_distinct("shingles")).alias("shingle")
+    )
+
+    def entries(fingerprint: str, flips: bool) -> Column:
+        return F.explode(F.transform(blocks_of(fingerprint, flips), lambda b: F.xxhash64("shingle", "n_words", b))).alias("entry")
 
     near = (
-        passages.select("window", "print", "n_words", F.explode(blocks_of("print", False)).alias("block"))
-        .join(
-            prints.select("item_id", "item_print", "n_words", F.explode(blocks_of("item_print", True)).alias("block")),
-            ["n_words", "block"],
-        )
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+        passages.withColumn("shingle", F.get("shingles", F.lit(0)))
+        .select("window", "print", entries("print", False))
+        .join(prints.select("item_id", "item_print", entries("item_print", True)), "entry")
+        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= FARTHEST)
         .select("window", "item_id")
         .distinct()
     )

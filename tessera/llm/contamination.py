@@ -55,6 +55,20 @@ def shingles_or_whole(words: str, size: int) -> Column:
     return F.when(F.size(words) < size, F.array(F.xxhash64(words))).otherwise(shingle_hashes(words, size))
 
 
+def shingle_places(texts: DataFrame, size: int) -> DataFrame:
+    """One row per shingle of each text, the same hashes as ``shingle_hashes`` gives.
+
+    Shingles are hashed after words have become rows, in generated code, which
+    functions on array elements don't get.
+    """
+    words = [F.get(F.col("hashes"), F.col("first_word") + k) for k in range(size)]
+    return (
+        texts.select("id", "hashes", F.posexplode("hashes").alias("first_word", "word"))
+        .where(F.col("first_word") + size <= F.size("hashes"))
+        .select("id", "hashes", "first_word", F.xxhash64(*words).alias("shingle"))
+    )
+
+
 def simhash(features: str) -> Column:
     """The 64-bit SimHash of an array of hashes; repeated features weigh more."""
 
@@ -127,13 +141,7 @@ def contaminated_passages(
 
     texts = docs.select(F.col(id_col).alias("id"), word_hashes(text_col).alias("hashes")).where("id is not null")
     short = [row.n_words for row in items.where(F.col("n_words") < shingle_words).select("n_words").distinct().collect()]
-    places = reduce(
-        DataFrame.union,
-        [
-            texts.select("id", "hashes", F.posexplode(shingle_hashes("hashes", size)).alias("first_word", "shingle"))
-            for size in (shingle_words, *short)
-        ],
-    )
+    places = reduce(DataFrame.union, [shingle_places(texts, size) for size in (shingle_words, *short)])
     blocks = -(-starts.count() // SHINGLES_AT_ONCE) or 1
     found = [
         places.join(F.broadcast(starts.where(F.pmod(F.xxhash64("shingle"), F.lit(blocks)) == block)), "shingle").select(

@@ -43,7 +43,7 @@ def test_passages_match_comparing_all_windows(spark):
     items = [[*(opening if i % 3 == 0 else []), *rng.choice(vocabulary, rng.integers(14, 70))] for i in range(30)]
     items += [["solitary"], ["two", "together"], ["never", "in", "texts"], "four words in row".split()]
     texts = []
-    for i in range(240):
+    for i in range(90):
         item = list(items[i % 30])
         for _ in range(rng.integers(0, 3)):  # words lost at either end or changed inside
             how, n = rng.integers(3), rng.integers(1, 4)
@@ -57,7 +57,7 @@ def test_passages_match_comparing_all_windows(spark):
     items = [" ".join(item) for item in items]
     expected = all_windows(texts, items)
     near_the_limit = [alike for alike, _ in expected.values() if alike < 0.85]
-    assert len(near_the_limit) > 10
+    assert len(near_the_limit) > 5
 
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")

@@ -27,9 +27,12 @@ from tessera.plans.correlation import lag_first
 from tessera.sources import price_files as pf
 from tessera.sources.lines import lines_except_file, lines_of_file
 from tessera.sources.tables import LINES_SCHEMA, PRICE_TABLE_SCHEMA
+from tessera.sources.workspace import hadoop_path, work_dir
 from tessera.streaming.upsert import read_table_or_none, upsert_partitions
 
 BENCHMARK_FILE = "RHPI_NSA.csv"
+# A table that a stream keeps current is spread over so many partitions.
+TABLE_PARTS = 32
 
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -82,6 +85,23 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return None if df is None else df.drop("batch_id")
 
 
+def replace_changed(spark: SparkSession, changed: DataFrame, table: str, keys: list[str], series: str) -> None:
+    """Replace the changed rows of a micro-batch in the table at ``table``, which has one row per ``keys``.
+
+    The table is partitioned by a hash of the series, in the column ``part``.
+    Prices arrive per asset with their whole history, so a batch touches nearly
+    every month but few series.
+    """
+    # The upsert reads the changes several times, so the stream computes them once.
+    # Spark turns adaptive execution off in a stream's own session; in the
+    # caller's, small partitions share tasks and files.
+    path = work_dir(spark, "changed_rows", fresh=True)
+    changed.withColumn("part", F.pmod(F.hash(series), F.lit(TABLE_PARTS))).write.parquet(path)
+    upsert_partitions(spark.read.parquet(path), table, keys, "part")
+    made, fs = hadoop_path(spark, path)
+    fs.delete(made, True)
+
+
 # --------------------------------------------------------------------------
 # Consolidated table from landing files
 # --------------------------------------------------------------------------
@@ -202,7 +222,7 @@ def correlation_refresh_stream(spark: SparkSession, lines: DataFrame, root: str,
     state_path, result_path = f"{root}/monthly_state", f"{root}/correlations"
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert_partitions(changed, state_path, MONTHLY_STATE_KEYS, "month")
+        replace_changed(spark, changed, state_path, MONTHLY_STATE_KEYS, "series")
         state = spark.read.parquet(state_path)
         correlations_from_state(state, min_pairs).write.mode("overwrite").parquet(result_path)
 

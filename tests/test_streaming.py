@@ -89,3 +89,27 @@ def test_month_end_finalize_drops_rows_behind_the_watermark(spark, tmp_out):
     assert sorted((r.ticker, r.month) for r in rows) == [("A", "2000-01"), ("A", "2000-02"), ("B", "2000-02")]
     assert got["2000-01"] == (6.0, "2000-01-31")
     assert got["2000-02"] == (7.0, "2000-02-02")
+
+
+def _files(table):
+    return {os.path.join(where, name) for where, _, names in os.walk(table) for name in names if name.endswith(".parquet")}
+
+
+def test_correlation_refresh_leaves_the_files_of_other_series_alone(spark, tmp_out):
+    landing, out, ck = f"{tmp_out}/landing", f"{tmp_out}/out", f"{tmp_out}/ck"
+    months = [f"{y}-{m:02}" for y in (2000, 2001) for m in range(1, 13)]
+
+    def refresh():
+        lines = jobs.line_stream(spark, landing, fmt="text")
+        jobs.correlation_refresh_stream(spark, lines, out, ck).awaitTermination()
+        return {r.ticker: r.months_correlated for r in spark.read.parquet(f"{out}/correlations").collect()}
+
+    # Prices and index levels are made up for the test.
+    _write(landing, "AAA.csv", [HEADER, *[f"{m}-03,1,{10 + i * i},3,4,5,6" for i, m in enumerate(months)]])
+    _write(landing, "RHPI_NSA.csv", ["observation_date,RHPI_NSA", *[f"{m}-01,{100 + i % 5}" for i, m in enumerate(months)]])
+    assert refresh() == {"AAA": 23}
+    before = _files(f"{out}/monthly_state")
+    _write(landing, "BBB.csv", [HEADER, *[f"{m}-03,1,{50 - i},3,4,5,6" for i, m in enumerate(months)]])
+    assert refresh() == {"AAA": 23, "BBB": 23}
+    after = _files(f"{out}/monthly_state")
+    assert before < after and len(after) <= 3

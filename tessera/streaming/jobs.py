@@ -137,7 +137,7 @@ def monthly_mean_stream(spark: SparkSession, prices: DataFrame, table: str, chec
     A streaming aggregation holds the running sum and count per ticker-month
     in the state store (no watermark: late rows for old months still count);
     each micro-batch emits the changed ticker-months, which replace their rows
-    in the month-partitioned result table.
+    in the result table.
     """
     usable = prices.where(F.col("trade_date").isNotNull() & is_finite("close"))
     means = usable.groupBy("ticker", month_text("trade_date").alias("month")).agg(
@@ -145,7 +145,7 @@ def monthly_mean_stream(spark: SparkSession, prices: DataFrame, table: str, chec
     )
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert_partitions(changed, table, ["ticker", "month"], "month")
+        replace_changed(spark, changed, table, ["ticker", "month"], "ticker")
 
     writer = means.writeStream.outputMode("update").foreachBatch(write_batch)
     return _start(writer, checkpoint, available_now, processing_time)

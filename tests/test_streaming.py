@@ -113,3 +113,22 @@ def test_correlation_refresh_leaves_the_files_of_other_series_alone(spark, tmp_o
     assert refresh() == {"AAA": 23, "BBB": 23}
     after = _files(f"{out}/monthly_state")
     assert before < after and len(after) <= 3
+
+
+def test_monthly_mean_stream_leaves_the_files_of_other_tickers_alone(spark, tmp_out):
+    import datetime as dt
+
+    landing, table, ck = f"{tmp_out}/landing", f"{tmp_out}/table", f"{tmp_out}/ck"
+
+    def send(ticker, close):
+        rows = [(ticker, dt.datetime(2000, m, 3), 1.0, close, 1.0, 1.0, 1.0, 1) for m in range(1, 13)]
+        spark.createDataFrame(rows, PRICE_TABLE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        stream = jobs.table_stream(spark, landing, PRICE_TABLE_SCHEMA)
+        jobs.monthly_mean_stream(spark, stream, table, ck).awaitTermination()
+        return _files(table)
+
+    before = send("AAA", 10.0)
+    after = send("BBB", 20.0)
+    assert before < after and len(after) == 2
+    means = {(r.ticker, r.month): r.monthly_avg_close for r in spark.read.parquet(table).collect()}
+    assert len(means) == 24 and means["AAA", "2000-12"] == 10.0 and means["BBB", "2000-01"] == 20.0

@@ -32,6 +32,8 @@ SLOT_BITS = 26
 SLOTS = 1 << SLOT_BITS
 # Rows of counts that a task adds up before it hands them on.
 ROWS_AT_ONCE = 1 << 20
+# Phrases whose text is put together at once; this takes many times the memory of the text.
+PHRASES_AT_ONCE = 1 << 16
 UNDETERMINED = "und"
 
 # A-Z become a-z, and what ends a piece becomes a line feed.
@@ -60,6 +62,10 @@ class Pieces:
 
     def phrases(self, first: np.ndarray, sizes: np.ndarray) -> pa.Array:
         """The text of runs of words, with one space between two."""
+        parts = [slice(at, at + PHRASES_AT_ONCE) for at in range(0, len(first), PHRASES_AT_ONCE)]
+        return pa.concat_arrays([self._joined(first[part], sizes[part]) for part in parts])
+
+    def _joined(self, first: np.ndarray, sizes: np.ndarray) -> pa.Array:
         words = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         lengths = self.ends[words] - self.starts[words] + 1
         ends = np.cumsum(lengths)
@@ -90,14 +96,15 @@ def _added_up(counts: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.
     held: list[pa.RecordBatch] = []
 
     def total() -> list[pa.RecordBatch]:
-        sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        rows = pa.Table.from_batches(held)
+        held.clear()  # so that only the sums are in memory while they are handed on
+        sums = rows.group_by(keys, use_threads=False).aggregate([("n", "sum")])
         return sums.rename_columns([*keys, "n"]).to_batches()
 
     for batch in counts:
         held.append(batch)
         if sum(b.num_rows for b in held) >= ROWS_AT_ONCE:
             yield from total()
-            held.clear()
     if held:
         yield from total()
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 
-from tessera.llm.phrases import collocations
+from tessera.llm.phrases import Pieces, collocations
 
 RNG = np.random.default_rng(8)
 
@@ -51,3 +52,16 @@ def test_phrases_match_counting_all_runs_of_words(spark):
 
 def test_no_rows_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_texts_of_many_phrases_are_joined_in_little_memory():
+    pieces = Pieces([b"alpha beta gamma delta " * 100_000], ["en"])
+    first = np.arange(len(pieces.hashes) - 4)
+    tracemalloc.start()
+    found = pieces.phrases(first, np.full(len(first), 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(first)
+    assert found[0].as_py() == "alpha beta gamma delta alpha"
+    assert found[len(first) - 1].as_py() == "delta alpha beta gamma delta"
+    assert peak < 10 * found.nbytes

@@ -5,6 +5,9 @@ frequent one travels once per group and not once per occurrence.  The sums go to
 partitions of the n-gram count table by hash, which add them up and answer each
 group with the totals; the group then scores its documents.  A document's own
 n-grams are taken out of the counts, or every n-gram would be known.
+
+An n-gram travels as the distance of its hash from the one before it in sorted
+order, and partitions are ranges of hashes, so neighbours stay together.
 """
 
 from __future__ import annotations
@@ -18,14 +21,16 @@ from tessera.llm.words import binary_column, mix, run_hashes, word_hashes
 
 BACKOFF = 0.4
 GROUP_BYTES = 8 << 20
-TABLE_BYTES = 32 << 20
+TABLE_BYTES = 16 << 20
 
 _SUMS = "part int, doc_group int, grams binary, counts binary"
 _TOTALS = "doc_group int, part int, totals binary"
 _SCORED = "id long, n_words long, log_score double"
 
+# Hashes of n-grams have so many bits: of 200 million n-grams, about ten share theirs with another.
+HASH_BITS = 52
 # The n-gram without words: it occurs once per word, so its count is the corpus length.
-_EMPTY = np.uint64(0x5851F42D4C957F2D)
+_EMPTY = np.uint64(1)
 
 
 def document_grams(texts: list[bytes | None], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,16 +43,29 @@ def document_grams(texts: list[bytes | None], order: int) -> tuple[np.ndarray, n
     grams = np.zeros((order + 1, len(hashes)), dtype=np.uint64)
     grams[0] = _EMPTY
     for n in range(1, min(order, len(hashes)) + 1):
-        grams[n, n - 1 :] = mix(run_hashes(hashes, n) + np.uint64(n)) | np.uint64(1)
+        grams[n, n - 1 :] = np.maximum(mix(run_hashes(hashes, n) + np.uint64(n)) >> np.uint64(64 - HASH_BITS), np.uint64(2))
         grams[n, place < n - 1] = 0
     return grams, bounds
 
 
-def by_partition(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts n-grams by their partition of the count table, and its bounds."""
-    part = (mix(grams) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1))
+def partition_edges(parts: int) -> np.ndarray:
+    """The first hash of each partition of the count table, and the end of the last one."""
+    return np.array([(part << HASH_BITS) // parts for part in range(parts + 1)], dtype=np.uint64)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers in as few bytes as the largest needs, those of equal weight together, as they compress best."""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    """The numbers that were ``packed``."""
+    raw = np.frombuffer(data.as_buffer(), dtype=np.uint8)
+    columns = raw[1:].reshape(raw[0], -1).T
+    out = np.zeros((len(columns), 8), dtype=np.uint8)
+    out[:, : raw[0]] = columns
+    return out.view("<u8").ravel()
 
 
 def _texts(docs: pa.Table) -> list[bytes | None]:
@@ -60,18 +78,17 @@ def _group_sums(order: int, parts: int):
     def run(key: tuple, docs: pa.Table) -> pa.Table:
         found, counts = np.unique(document_grams(_texts(docs), order)[0], return_counts=True)
         found, counts = found[found > 0], counts[found > 0]
-        places, bounds = by_partition(found, parts)
+        edges = partition_edges(parts)
+        bounds = np.searchsorted(found, edges)
         full = np.flatnonzero(np.diff(bounds))
-
-        def packed(values: np.ndarray) -> pa.Array:
-            return pa.array([values[places[bounds[p] : bounds[p + 1]]].tobytes() for p in full], pa.binary())
+        ranges = [slice(bounds[p], bounds[p + 1]) for p in full]
 
         return pa.table(
             {
                 "part": pa.array(full, pa.int32()),
                 "doc_group": pa.array([key[0].as_py()] * len(full), pa.int32()),
-                "grams": packed(found),
-                "counts": packed(counts.astype(np.uint32)),
+                "grams": pa.array([packed(np.diff(found[r], prepend=edges[p])) for p, r in zip(full, ranges)], pa.binary()),
+                "counts": pa.array([packed(counts[r]) for r in ranges], pa.binary()),
             }
         )
 
@@ -80,12 +97,12 @@ def _group_sums(order: int, parts: int):
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """Add up one partition of the count table and answer each group with its n-grams' totals."""
-    grams = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows["grams"]]
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in rows["counts"]])
+    grams = [np.cumsum(unpacked(x), dtype=np.uint64) for x in rows["grams"]]
+    counts = np.concatenate([unpacked(x) for x in rows["counts"]])
     places = np.unique(np.concatenate(grams), return_inverse=True)[1]
     totals = np.bincount(places, counts).astype(np.uint64)[places]
     ends = np.cumsum([len(g) for g in grams])
-    answers = [totals[end - len(g) : end].tobytes() for g, end in zip(grams, ends)]
+    answers = [packed(totals[end - len(g) : end]) for g, end in zip(grams, ends)]
     return pa.table({"doc_group": rows["doc_group"], "part": rows["part"], "totals": pa.array(answers, pa.binary())})
 
 
@@ -108,18 +125,14 @@ def log_scores(grams: np.ndarray, others: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _group_scores(order: int, parts: int):
+def _group_scores(order: int):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         grams, bounds = document_grams(_texts(docs), order)
         found, places = np.unique(grams, return_inverse=True)
         places = places.reshape(grams.shape)
         totals = np.zeros(len(found))
         if answers.num_rows:
-            real = np.flatnonzero(found)
-            sent = answers.sort_by("part")["totals"]
-            totals[real[by_partition(found[real], parts)[0]]] = np.concatenate(
-                [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in sent]
-            )
+            totals[found > 0] = np.concatenate([unpacked(x) for x in answers.sort_by("part")["totals"]])
         counts = np.diff(bounds)
         text = np.repeat(np.arange(len(counts)), counts)
         others = np.empty(grams.shape)
@@ -148,4 +161,4 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups, parts = size // GROUP_BYTES + 1, size // TABLE_BYTES + 1
     dealt = texts.withColumn("doc_group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")).groupBy("doc_group")
     totals = dealt.applyInArrow(_group_sums(order, parts), _SUMS).groupBy("part").applyInArrow(_add_up, _TOTALS)
-    return dealt.cogroup(totals.groupBy("doc_group")).applyInArrow(_group_scores(order, parts), _SCORED)
+    return dealt.cogroup(totals.groupBy("doc_group")).applyInArrow(_group_scores(order), _SCORED)

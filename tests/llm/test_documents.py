@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import queries
-from tessera.llm.backoff import BACKOFF, backoff_scores
+from tessera.llm.backoff import BACKOFF, _group_sums, backoff_scores
 from tessera.llm.components import connected_components
 from tessera.llm.contamination import contaminated_passages
 from tessera.llm.licence_notices import NOTICES
@@ -194,6 +194,14 @@ def test_model_scores_tell_known_triples_from_known_pairs(spark, tmp_path):
     assert found[0] > found[3] + 0.1
 
 
+def test_counts_of_ngrams_compress_to_five_bytes_each():
+    # A word that never repeats makes every pair and triple a new one, as in most real text.
+    text = " ".join(f"w{i}" for i in range(200_000))
+    sums = _group_sums(3, 2)((pa.scalar(0),), pa.table({"id": [1], "text": [text]}))
+    sent = b"".join(x.as_py() for name in ("grams", "counts") for x in sums[name])
+    assert len(pa.compress(sent, codec="lz4_raw", asbytes=True)) < 5 * 3 * 200_000
+
+
 def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
     files = [
         ("LICENSE", "Released under the MIT License."),

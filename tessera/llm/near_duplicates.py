@@ -37,6 +37,8 @@ FIELDS = 64 // LOW_BITS
 SLACK = 0.2
 # Shingles on either side of a block of sets that are compared with each other.
 BLOCK_SHINGLES = 1 << 20
+# Text whose shingles are made at once.
+SLICE_BYTES = 1 << 20
 # Wanted documents are first sought by a hash of their id with so many values.
 ID_SLOTS = 1 << 20
 
@@ -79,7 +81,7 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in batch_slices(batch, 1):
+            for part in batch_slices(batch, 1, SLICE_BYTES):
                 rows = []
                 for shingles in shingle_sets([ascii_lower(t) for t in binary_column(part.column(1))], size):
                     if len(shingles):
@@ -109,7 +111,7 @@ def _sets(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in batch_slices(batch, 1):
+            for part in batch_slices(batch, 1, SLICE_BYTES):
                 sets = shingle_sets([ascii_lower(t) for t in binary_column(part.column(1))], size)
                 found = pa.array([s.tobytes() for s in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), found], names=["id", "found"])

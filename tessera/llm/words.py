@@ -19,7 +19,8 @@ _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_SLICE_BYTES = 1 << 20
+# Bytes that are hashed at once; this takes some dozens of times their memory.
+_SLICE_BYTES = 1 << 17
 
 _powers = np.ones(1, dtype=np.uint64)
 _inverse_powers = np.ones(1, dtype=np.uint64)

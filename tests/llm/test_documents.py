@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from tessera.llm.near_duplicates import _block_links, low_bit_fields, minima, ne
 from tessera.llm.packing import OpenSequences, cut, pack_documents
 from tessera.llm.sharding import assign_shards
 from tessera.llm.token_counts import UnigramPieces, count_tokens
+from tessera.llm.words import span_hashes, word_spans
 
 RNG = np.random.default_rng(1)
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ru", "te") for b in ("na", "po", "si", "vu", "zé", "x")]
@@ -37,6 +39,17 @@ def docs_of(spark, texts):
 ODD = [None, "", " \n\t ", "one", "one", "two words", "a" * 50_000, "é ß 漢字 🙂", "line\r\nline\x0bend"]
 
 
+def test_words_are_hashed_in_little_memory():
+    raw, starts, ends, _ = word_spans([b"alpha beta gamma delta " * 200_000])
+    span_hashes(raw, starts[:1], ends[:1])  # sets up the powers, which stay
+    tracemalloc.start()
+    found = span_hashes(raw, starts, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(found)) == 4
+    assert peak < 2 * found.nbytes
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = list(ODD)
     for _ in range(6):

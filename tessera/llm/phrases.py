@@ -30,8 +30,11 @@ from tessera.sources.workspace import stored
 
 SLOT_BITS = 26
 SLOTS = 1 << SLOT_BITS
-# Rows of counts that a task adds up before it hands them on.
+# Text that is taken apart at once, in bytes; this takes some dozens of times its memory.
+TEXT_AT_ONCE = 1 << 18
+# Rows of counts that a task gathers before it adds them up, and that it hands on together.
 ROWS_AT_ONCE = 1 << 20
+ROWS_A_BATCH = 1 << 16
 # Phrases whose text is put together at once; this takes many times the memory of the text.
 PHRASES_AT_ONCE = 1 << 16
 UNDETERMINED = "und"
@@ -85,28 +88,37 @@ class Pieces:
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Pieces]:
     for batch in batches:
-        for part in batch_slices(batch, 0, 8 << 20):
+        for part in batch_slices(batch, 0, TEXT_AT_ONCE):
             pieces = Pieces(binary_column(part.column(0)), part.column(1).to_pylist())
             if len(pieces.hashes):
                 yield pieces
 
 
 def _added_up(counts: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """Rows of counts (``n``) with those of equal ``keys`` added up, ``ROWS_AT_ONCE`` or so at a time."""
+    """Rows of counts (``n``) with those of equal ``keys`` added up, as far as ``ROWS_AT_ONCE`` rows hold them.
+
+    Sums stay and take in later counts until they fill half of those rows.
+    """
     held: list[pa.RecordBatch] = []
+    rows = 0
 
-    def total() -> list[pa.RecordBatch]:
-        rows = pa.Table.from_batches(held)
-        held.clear()  # so that only the sums are in memory while they are handed on
-        sums = rows.group_by(keys, use_threads=False).aggregate([("n", "sum")])
-        return sums.rename_columns([*keys, "n"]).to_batches()
+    def add_up() -> int:
+        sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        held[:] = sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches(ROWS_A_BATCH)
+        return sums.num_rows
 
     for batch in counts:
         held.append(batch)
-        if sum(b.num_rows for b in held) >= ROWS_AT_ONCE:
-            yield from total()
+        rows += batch.num_rows
+        if rows >= ROWS_AT_ONCE:
+            rows = add_up()
+            if rows >= ROWS_AT_ONCE // 2:
+                yield from held
+                held.clear()
+                rows = 0
     if held:
-        yield from total()
+        add_up()
+        yield from held
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,9 +5,13 @@ from __future__ import annotations
 import re
 import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from tessera.llm import phrases as phrases_module
 from tessera.llm.phrases import Pieces, collocations
 
 RNG = np.random.default_rng(8)
@@ -65,3 +69,39 @@ def test_texts_of_many_phrases_are_joined_in_little_memory():
     assert found[0].as_py() == "alpha beta gamma delta alpha"
     assert found[len(first) - 1].as_py() == "delta alpha beta gamma delta"
     assert peak < 10 * found.nbytes
+
+
+def _every_bit():
+    return SimpleNamespace(value=np.full(phrases_module.SLOTS // 64, -1, dtype=np.int64).view(np.uint64))
+
+
+@pytest.mark.parametrize("step", ["words", "pairs", "longest phrases"])
+def test_counting_takes_little_memory_beside_the_texts(step):
+    text = "alpha beta gamma delta " * 100
+    batch = pa.RecordBatch.from_arrays([pa.array([text] * 5_000), pa.array(["en"] * 5_000)], names=["text", "lang"])
+    count = {
+        "words": phrases_module._word_counts,
+        "pairs": phrases_module._pair_counts(_every_bit()),
+        "longest phrases": phrases_module._longest_phrases(_every_bit(), 5),
+    }[step]
+    tracemalloc.start()
+    found = pa.Table.from_batches(count(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(found["n"].to_pylist()) == 5_000 * (399 if step == "pairs" else 400) - (5_000 if step == "longest phrases" else 0)
+    assert peak < 4 * batch.nbytes
+
+
+def test_counts_are_added_up_over_many_batches(monkeypatch):
+    monkeypatch.setattr(phrases_module, "ROWS_AT_ONCE", 64)
+    monkeypatch.setattr(phrases_module, "ROWS_A_BATCH", 10)
+    few = [pa.RecordBatch.from_pydict({"key": list(range(20)), "n": [1] * 20}) for _ in range(50)]
+    found = list(phrases_module._added_up(iter(few), ["key"]))
+    assert sorted((row["key"], row["n"]) for b in found for row in b.to_pylist()) == [(key, 50) for key in range(20)]
+    assert max(b.num_rows for b in found) <= 10
+    many = [pa.RecordBatch.from_pydict({"key": list(range(at, at + 20)), "n": [1] * 20}) for at in range(0, 1000, 10)]
+    sums = Counter()
+    for b in phrases_module._added_up(iter(many), ["key"]):
+        for row in b.to_pylist():
+            sums[row["key"]] += row["n"]
+    assert sums == Counter(key for at in range(0, 1000, 10) for key in range(at, at + 20))
